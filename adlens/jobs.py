@@ -8,10 +8,27 @@ folder (see :mod:`adlens.plans.storage`) and return the written table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import display, kpis, performance, reshape
+from adlens.operators import (
+    boosting,
+    cleaning,
+    display,
+    evaluation,
+    features,
+    kpis,
+    models,
+    performance,
+    profile,
+    quality,
+    reshape,
+    scoring,
+    stats,
+)
+from adlens.plans import storage
 from adlens.sources import tables
+from adlens.sources.export import read_export
 
 
 def _campaigns(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,3 +128,246 @@ def channel_segment_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_report(spark: SparkSession, folder: str) -> DataFrame:
     return display.format_channel_report(_campaigns(spark, folder))
+
+
+# --- statistics ----------------------------------------------------------------
+
+def chi2_channel_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.chi2_channel_profitability(_campaigns(spark, folder))
+
+
+def ttest_gender_roi(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.ttest_gender_roi(_campaigns(spark, folder))
+
+
+def anova_location_roi(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.anova_location_roi(_campaigns(spark, folder))
+
+
+def anova_duration_roi(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.anova_duration_roi(_campaigns(spark, folder))
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.correlation_matrix(_campaigns(spark, folder))
+
+
+# --- profiles and sketches -------------------------------------------------------
+
+def approx_distinct_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.approx_distinct_campaigns(_campaigns(spark, folder))
+
+
+def approx_roi_quartiles_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.approx_roi_quartiles_by_channel(_campaigns(spark, folder))
+
+
+# --- rule scoring ------------------------------------------------------------------
+
+def score_campaign_plans(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.score_campaign_plans(tables.plans(spark, folder))
+
+
+def unit_cost_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.unit_cost_estimates(tables.plans(spark, folder))
+
+
+def plan_verdict_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.plan_verdict_summary(tables.plans(spark, folder))
+
+
+def verdict_outcome_table(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.verdict_outcome_table(_campaigns(spark, folder))
+
+
+# --- evaluation and model runs -------------------------------------------------------
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.roc_auc_by_run(tables.model_evals(spark, folder))
+
+
+def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.roc_curve(tables.model_evals(spark, folder))
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.confusion_matrix(tables.model_evals(spark, folder))
+
+
+def auc_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.auc_by_channel(tables.model_evals(spark, folder), _campaigns(spark, folder))
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.model_comparison(tables.model_runs(spark, folder))
+
+
+def best_model_per_target(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.best_model_per_target(tables.model_runs(spark, folder))
+
+
+def model_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.model_run_history(tables.model_runs(spark, folder))
+
+
+def top_features(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.top_features(tables.run_importances(spark, folder), 8)
+
+
+# --- cleaning the raw export --------------------------------------------------------
+
+def _export(spark: SparkSession, folder: str) -> DataFrame:
+    return read_export(spark, tables.table_path(folder, tables.EXPORT))
+
+
+def clean_export(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Validate export lines once and write the clean and quarantine tables under ``out``."""
+    validated = cleaning.validate(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        storage.write_table(cleaning.clean_rows(validated), f"{out}/clean")
+        storage.write_table(cleaning.quarantine_rows(validated), f"{out}/quarantine")
+    finally:
+        validated.unpersist()
+    return spark.read.parquet(f"{out}/clean"), spark.read.parquet(f"{out}/quarantine")
+
+
+def load_clean_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse and validate the export, write clean and quarantine tables, return the clean table."""
+    clean, _ = clean_export(spark, _export(spark, folder), storage.new_run_folder(spark, "load_clean_campaigns"))
+    return clean
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.quarantine(_export(spark, folder))
+
+
+def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.raw_quality_report(_export(spark, folder))
+
+
+def arrival_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.arrival_monitor(_export(spark, folder))
+
+
+# --- data quality of the campaign table ------------------------------------------------
+
+def repeated_campaign_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeated_campaign_ids(_campaigns(spark, folder))
+
+
+def late_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_loaded_rows(_campaigns(spark, folder))
+
+
+def channel_spelling_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.channel_spelling_report(_campaigns(spark, folder))
+
+
+# --- stage tables -------------------------------------------------------------------------
+
+def _stage(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
+    return storage.write_stage(df, f"{storage.new_run_folder(spark, job)}/table")
+
+
+def explore_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """The exploration summary, written as a stage table."""
+    return _stage(spark, "explore_campaigns", profile.explore_campaigns(_campaigns(spark, folder)))
+
+
+def business_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """The long insights table, written as a stage table."""
+    return _stage(spark, "business_insights", reshape.business_insights(_campaigns(spark, folder)))
+
+
+def significance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The four significance tests, written as a stage table."""
+    return _stage(spark, "significance_report", stats.significance_report(_campaigns(spark, folder)))
+
+
+# --- features and labels ----------------------------------------------------------------------
+
+def encode_categoricals(spark: SparkSession, folder: str) -> DataFrame:
+    enc = features.encode_categoricals(_campaigns(spark, folder))
+    return enc.select("row_id", *[f"{c}_enc" for c in features.ENCODED_COLUMNS])
+
+
+def target_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return features.target_labels(_campaigns(spark, folder))
+
+
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    return features.train_test_split(_campaigns(spark, folder).select("row_id"))
+
+
+def leakage_check(spark: SparkSession, folder: str) -> DataFrame:
+    return features.leakage_check(_campaigns(spark, folder))
+
+
+def _feature_stage(spark: SparkSession, folder: str, job: str, with_outcomes: bool = False) -> tuple[DataFrame, str]:
+    run = storage.new_run_folder(spark, job)
+    table = storage.write_stage(features.feature_table(_campaigns(spark, folder), with_outcomes=with_outcomes),
+                                f"{run}/features")
+    return table, run
+
+
+def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Features, labels and split for every usable campaign, written as the feature table."""
+    table, _ = _feature_stage(spark, folder, "build_feature_table")
+    return table
+
+
+def leakage_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    table, run = _feature_stage(spark, folder, "leakage_comparison", with_outcomes=True)
+    return storage.write_stage(models.leakage_comparison(table), f"{run}/results")
+
+
+def train_clean_models(spark: SparkSession, folder: str) -> DataFrame:
+    table, run = _feature_stage(spark, folder, "train_clean_models")
+    results = models.train_and_evaluate(table, model_dir=f"{run}/models")
+    return storage.write_stage(results, f"{run}/results")
+
+
+def _train_one(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    table, run = _feature_stage(spark, folder, f"train_{kind}")
+    return models.train_single_kind(table, kind, model_dir=f"{run}/models")
+
+
+def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    return _train_one(spark, folder, "logistic_regression")
+
+
+def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    return _train_one(spark, folder, "random_forest")
+
+
+def train_gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
+    return _train_one(spark, folder, "gradient_boosting")
+
+
+def train_boosting_models(spark: SparkSession, folder: str) -> DataFrame:
+    table, run = _feature_stage(spark, folder, "train_boosting_models")
+    results = boosting.train_boosting(table, model_dir=f"{run}/models")
+    return storage.write_stage(results, f"{run}/results")
+
+
+def _boost_one(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    table, run = _feature_stage(spark, folder, f"train_{kind}")
+    results = boosting.train_boosting(table, kinds=(kind,), model_dir=f"{run}/models")
+    return results.select("target", "auc", "n_train", "n_test", "rounds")
+
+
+def train_newton_boosting(spark: SparkSession, folder: str) -> DataFrame:
+    return _boost_one(spark, folder, "newton_boosting")
+
+
+def train_adaboost(spark: SparkSession, folder: str) -> DataFrame:
+    return _boost_one(spark, folder, "adaboost")
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    table, _ = _feature_stage(spark, folder, "feature_importance")
+    return models.feature_importance(table)
+
+
+def rule_score_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.rule_score_auc(_campaigns(spark, folder))
