@@ -8,7 +8,6 @@ folder (see :mod:`adlens.plans.storage`) and return the written table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import (
@@ -26,9 +25,12 @@ from adlens.operators import (
     scoring,
     stats,
 )
-from adlens.plans import storage
+from adlens.plans import dashboard, stages, storage
+from adlens.plans.stages import clean_export
 from adlens.sources import tables
 from adlens.sources.export import read_export
+from adlens.streaming import jobs as streaming
+from adlens.streaming.sources import stream_table
 
 
 def _campaigns(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,17 +222,6 @@ def _export(spark: SparkSession, folder: str) -> DataFrame:
     return read_export(spark, tables.table_path(folder, tables.EXPORT))
 
 
-def clean_export(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Validate export lines once and write the clean and quarantine tables under ``out``."""
-    validated = cleaning.validate(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        storage.write_table(cleaning.clean_rows(validated), f"{out}/clean")
-        storage.write_table(cleaning.quarantine_rows(validated), f"{out}/quarantine")
-    finally:
-        validated.unpersist()
-    return spark.read.parquet(f"{out}/clean"), spark.read.parquet(f"{out}/quarantine")
-
-
 def load_clean_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     """Parse and validate the export, write clean and quarantine tables, return the clean table."""
     clean, _ = clean_export(spark, _export(spark, folder), storage.new_run_folder(spark, "load_clean_campaigns"))
@@ -371,3 +362,45 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_score_auc(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.rule_score_auc(_campaigns(spark, folder))
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def ingest_new_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the export into clean and quarantine tables; return the clean table after the stream."""
+    out = storage.new_run_folder(spark, "ingest_new_exports")
+    clean, _ = streaming.ingest_exports(streaming.export_stream(spark, folder), out)
+    return spark.read.parquet(clean)
+
+
+def score_plans_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream plan submissions through the rule scores; return the scored table after the stream."""
+    out = storage.new_run_folder(spark, "score_plans_stream")
+    plans_schema = tables.plans(spark, folder).schema
+    stream = stream_table(spark, folder, tables.PLANS, plans_schema)
+    return spark.read.parquet(streaming.score_plans_stream(stream, out))
+
+
+def streaming_channel_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain the channel table from the streaming export; return its final state."""
+    out = storage.new_run_folder(spark, "streaming_channel_performance")
+    streaming.streaming_channel_performance(streaming.export_stream(spark, folder), out)
+    return streaming.latest_channel_table(spark, out)
+
+
+# --- multi-stage plans ------------------------------------------------------------------------
+
+def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stage from the raw export to the model results, in a new run folder."""
+    out = storage.new_run_folder(spark, "run_all_stages")
+    return stages.run_all_stages(spark, _export(spark, folder), out)
+
+
+def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild and publish every chart table from the campaign and model tables."""
+    builders = dashboard.chart_builders(
+        _campaigns(spark, folder), tables.model_runs(spark, folder),
+        tables.run_importances(spark, folder), tables.model_evals(spark, folder),
+    )
+    out = f"{storage.shared_root(spark)}/adlens/dashboard"
+    return dashboard.refresh_dashboard_tables(spark, builders, out)
