@@ -173,3 +173,38 @@ def leakage_check(df: DataFrame, threshold: float = 0.95) -> DataFrame:
 
 def as_columns(names) -> list[Column]:
     return [F.col(n) for n in names]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).
+
+def _codes_sql(col: str) -> str:
+    return (f"(SELECT {col} AS v, CAST(row_number() OVER (ORDER BY {col}) - 1 AS INTEGER) AS code "
+            f"FROM (SELECT DISTINCT {col} FROM ad_campaigns WHERE {col} IS NOT NULL))")
+
+
+ENCODE_CATEGORICALS_SQL = "SELECT a.row_id, " + ", ".join(
+    f"coalesce(c_{c}.code, (SELECT CAST(count(DISTINCT {c}) AS INTEGER) FROM ad_campaigns)) AS {c}_enc"
+    for c in ENCODED_COLUMNS
+) + " FROM ad_campaigns a " + " ".join(
+    f"LEFT JOIN {_codes_sql(c)} c_{c} ON a.{c} = c_{c}.v" for c in ENCODED_COLUMNS
+)
+
+_ELIGIBLE_SQL = """
+SELECT row_id, roi, acquisition_cost * roi - acquisition_cost AS profit, engagement,
+       CASE WHEN clicks > 0 AND impressions > 0 THEN 100.0::DOUBLE * clicks / impressions ELSE 0.0 END AS ctr
+FROM ad_campaigns
+WHERE acquisition_cost IS NOT NULL AND roi IS NOT NULL AND engagement IS NOT NULL AND clicks IS NOT NULL
+  AND impressions IS NOT NULL
+"""
+
+TARGET_LABELS_SQL = f"""
+WITH e AS ({_ELIGIBLE_SQL}),
+m AS (SELECT median(roi::DOUBLE) AS roi, median(profit::DOUBLE) AS profit,
+             median(engagement::DOUBLE) AS engagement, median(ctr) AS ctr FROM e)
+SELECT row_id,
+       CAST(e.roi::DOUBLE > m.roi AS INTEGER) AS high_roi,
+       CAST(e.profit::DOUBLE > m.profit AS INTEGER) AS high_profit,
+       CAST(e.profit > 0 AND e.engagement > m.engagement AND e.ctr > m.ctr AS INTEGER) AS success
+FROM e, m
+"""
