@@ -27,10 +27,8 @@ def shared_root(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="adlens-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
-        return folder
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adlens-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
