@@ -99,12 +99,15 @@ def runs_of(text: np.ndarray, ends: np.ndarray, hasher: Hasher, threshold: int)
 
 
 def packed(target: np.ndarray, columns: Columns, kinds: dict[str, str]) -> pa.RecordBatch:
-    """One row ``part, n, data`` for each value of ``target``, the columns of its records one after another."""
+    """One row ``part, n, data`` for each value of ``target``, the columns of its records one after another.
+
+    All first bytes of a column stand together, then all second ones, so that what is alike compresses well.
+    """
     order = np.argsort(target, kind="stable")
     part, first = np.unique(target[order], return_index=True)
     cuts = [*first.tolist(), len(order)]
     columns = {name: columns[name][order].astype(kind) for name, kind in kinds.items()}
-    data = [b"".join(c[a:b].tobytes() for c in columns.values()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    data = [b"".join(c[a:b].view(np.uint8).reshape(b - a, -1).T.tobytes() for c in columns.values()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     return pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(np.diff(cuts), pa.int64()), pa.array(data, pa.binary())], ["part", "n", "data"])
 
 
@@ -114,8 +117,10 @@ def unpacked(table: pa.Table, kinds: dict[str, str]) -> Columns:
     for n, data in zip(table["n"].to_pylist(), table["data"].to_pylist(), strict=True):
         at = 0
         for name, kind in kinds.items():
-            got[name].append(np.frombuffer(data, kind, n, at))
-            at += n * np.dtype(kind).itemsize
+            size = np.dtype(kind).itemsize
+            planes = np.frombuffer(data, np.uint8, n * size, at).reshape(size, n)
+            got[name].append(np.ascontiguousarray(planes.T).view(kind).ravel())
+            at += n * size
     return {name: np.concatenate(c) for name, c in got.items()}
 
 
