@@ -94,6 +94,10 @@ def kpi_without_channel(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.kpi_without_channel(_campaigns(spark, folder))
 
 
+def channel_slice_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return performance.channel_performance(kpis.channel_slice(_campaigns(spark, folder)))
+
+
 def channel_vs_rest(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.channel_vs_rest(_campaigns(spark, folder))
 
@@ -366,33 +370,41 @@ def rule_score_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streaming ------------------------------------------------------------------------------
 
-def ingest_new_exports(spark: SparkSession, folder: str) -> DataFrame:
+def _stream_folder(spark: SparkSession, job: str, folder: str, table: str) -> str:
+    """Where a stream over one table keeps its output and progress; a later call goes on from there."""
+    return storage.job_folder(spark, job, tables.table_path(folder, table))
+
+
+def ingest_new_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the export into clean and quarantine tables; return the clean table after the stream."""
-    out = storage.new_run_folder(spark, "ingest_new_exports")
+    out = out or _stream_folder(spark, "ingest_new_exports", folder, tables.EXPORT)
     clean, _ = streaming.ingest_exports(streaming.export_stream(spark, folder), out)
     return spark.read.parquet(clean)
 
 
-def score_plans_stream(spark: SparkSession, folder: str) -> DataFrame:
+def score_plans_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream plan submissions through the rule scores; return the scored table after the stream."""
-    out = storage.new_run_folder(spark, "score_plans_stream")
+    out = out or _stream_folder(spark, "score_plans_stream", folder, tables.PLANS)
     plans_schema = tables.plans(spark, folder).schema
     stream = stream_table(spark, folder, tables.PLANS, plans_schema)
     return spark.read.parquet(streaming.score_plans_stream(stream, out))
 
 
-def streaming_channel_performance(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_channel_performance(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Maintain the channel table from the streaming export; return its final state."""
-    out = storage.new_run_folder(spark, "streaming_channel_performance")
+    out = out or _stream_folder(spark, "streaming_channel_performance", folder, tables.EXPORT)
     streaming.streaming_channel_performance(streaming.export_stream(spark, folder), out)
     return streaming.latest_channel_table(spark, out)
 
 
 # --- multi-stage plans ------------------------------------------------------------------------
 
-def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stage from the raw export to the model results, in a new run folder."""
-    out = storage.new_run_folder(spark, "run_all_stages")
+def run_all_stages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every stage from the raw export to the model results.
+
+    Calls on unchanged export files share a run folder: finished stages are skipped and the rest goes on.
+    """
+    out = out or storage.job_folder(spark, "run_all_stages", tables.table_path(folder, tables.EXPORT), content=True)
     return stages.run_all_stages(spark, _export(spark, folder), out)
 
 
@@ -402,5 +414,5 @@ def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
         _campaigns(spark, folder), tables.model_runs(spark, folder),
         tables.run_importances(spark, folder), tables.model_evals(spark, folder),
     )
-    out = f"{storage.shared_root(spark)}/adlens/dashboard"
+    out = storage.job_folder(spark, "dashboard", folder)
     return dashboard.refresh_dashboard_tables(spark, builders, out)

@@ -90,9 +90,14 @@ def confusion_matrix(evals: DataFrame, threshold: float = 0.5, score: str = "sco
 
 
 def auc_by_channel(evals: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """AUC of every run per channel of the scored campaigns (campaign rows matched on row_id)."""
+    """AUC of every run per channel of the scored campaigns (campaign rows matched on row_id).
+
+    A group without any score stays, with a NULL AUC and zero counts.
+    """
     scored = evals.join(campaigns.select("row_id", "channel"), "row_id")
-    return roc_auc(scored, "score", "label", ["run_id", "channel"])
+    by = ["run_id", "channel"]
+    return scored.select(*by).distinct().join(roc_auc(scored, "score", "label", by), by, "left").select(
+        *by, "auc", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n", "positives")))
 
 
 # --- model-run tables --------------------------------------------------------
@@ -186,9 +191,12 @@ FROM (SELECT run_id, count(*) FILTER (WHERE score IS NULL) AS null_scores FROM m
 LEFT JOIN ({auc_sql('model_evals', 'run_id')}) a USING (run_id)
 """
 
-AUC_BY_CHANNEL_SQL = auc_sql(
-    "(SELECT e.*, c.channel FROM model_evals e JOIN ad_campaigns c USING (row_id))", "run_id, channel"
-)
+AUC_BY_CHANNEL_SQL = f"""
+SELECT run_id, channel, auc, coalesce(n, 0) AS n, coalesce(positives, 0) AS positives
+FROM (SELECT DISTINCT run_id, channel FROM model_evals JOIN ad_campaigns USING (row_id))
+LEFT JOIN ({auc_sql("(SELECT e.*, c.channel FROM model_evals e JOIN ad_campaigns c USING (row_id))", "run_id, channel")})
+USING (run_id, channel)
+"""
 
 ROC_CURVE_SQL = """
 SELECT run_id, s AS threshold,

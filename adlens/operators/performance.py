@@ -141,6 +141,7 @@ def performance_sql(dims: list[str], measures: list[str]) -> str:
 CHANNEL_PERFORMANCE_SQL = (
     f"SELECT *, profit < 0 AS is_loss FROM ({performance_sql(['channel'], _CHANNEL_TABLE)})"
 )
+CHANNEL_SLICE_PERFORMANCE_SQL = f"SELECT * FROM ({CHANNEL_PERFORMANCE_SQL}) WHERE channel IS DISTINCT FROM 'Pinterest'"
 GOAL_PERFORMANCE_SQL = performance_sql(["goal"], _CHANNEL_TABLE)
 DURATION_PERFORMANCE_SQL = performance_sql(["duration_days"], _CHANNEL_TABLE)
 AUDIENCE_PERFORMANCE_SQL = performance_sql(["gender", "age_group"], _CHANNEL_TABLE)

@@ -33,13 +33,6 @@ LOW_FLOOR, HIGH_CEILING = 0.03, 0.97
 # Channels that raise the historical-loss alert.
 ALERT_CHANNELS = ("Pinterest",)
 
-# Advice shown with each verdict.
-VERDICT_ADVICE = {
-    "likely": "Likely to succeed. High engagement + channel score suggest strong performance.",
-    "moderate": "Moderate probability. Consider switching channel or increasing engagement.",
-    "low": "Low probability. Pinterest or low engagement likely dragging performance.",
-}
-
 
 def _d(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
@@ -113,14 +106,6 @@ def verdict(success_pct: str | Column = "success_pct") -> Column:
     )
 
 
-def verdict_advice(verdict_col: str | Column = "verdict") -> Column:
-    v = F.col(verdict_col) if isinstance(verdict_col, str) else verdict_col
-    expr = None
-    for name, advice in VERDICT_ADVICE.items():
-        expr = F.when(v == name, F.lit(advice)) if expr is None else expr.when(v == name, F.lit(advice))
-    return expr
-
-
 def channel_alert(channel: str | Column = "channel", channels=ALERT_CHANNELS) -> Column:
     """True exactly for the alert channels (exact text); a NULL channel gives false."""
     c = F.col(channel) if isinstance(channel, str) else channel

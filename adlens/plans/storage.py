@@ -12,12 +12,14 @@ table and nothing is ever deleted or overwritten in place.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -50,6 +52,19 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/adlens/{job}/{new_version()}"
 
 
+def job_folder(spark: SparkSession, job: str, source: str, *, content: bool = False) -> str:
+    """The folder in which ``job`` keeps its progress on the files under ``source``.
+
+    It is the same for every call, so a job that was stopped goes on where it was.  With ``content`` the names,
+    sizes and times of the files count too, and changed input starts afresh.
+    """
+    key = [source.rstrip("/")]
+    if content:
+        files = spark.read.format("binaryFile").load(source).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+        key += map(str, files.agg(F.count("*"), F.bit_xor("file")).first())
+    return f"{shared_root(spark)}/adlens/{job}/{hashlib.sha256(' '.join(key).encode()).hexdigest()[:20]}"
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` to a new folder; Spark's commit protocol publishes the files at job end."""
     writer = df.write.mode("errorifexists").format(fmt)
@@ -82,15 +97,20 @@ MARKER_SCHEMA = T.StructType([
 
 
 def write_marker(spark: SparkSession, path: str, entries: list[tuple[str, str, int]]) -> None:
-    """Record completed tables ``(name, path, rows)``; written after the tables themselves."""
+    """Record completed tables ``(name, path, rows)``; written after the tables themselves.
+
+    Every attempt has a folder of its own under ``path``, so one that was stopped blocks no later one.
+    """
     stamp = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
     rows = [(n, p, int(r), stamp) for n, p, r in entries]
-    spark.createDataFrame(rows, MARKER_SCHEMA).coalesce(1).write.mode("errorifexists").json(path)
+    spark.createDataFrame(rows, MARKER_SCHEMA).coalesce(1).write.mode("errorifexists").json(f"{path}/{new_version()}")
 
 
 def read_marker(spark: SparkSession, path: str) -> list:
-    """Entries of a marker, or an empty list when it was never completed."""
+    """Entries of the newest complete marker, or an empty list when there is none."""
     try:
-        return spark.read.schema(MARKER_SCHEMA).json(path).collect()
+        found = spark.read.schema(MARKER_SCHEMA).option("recursiveFileLookup", True).json(path)
+        rows = found.select("*", F.input_file_name().alias("file")).collect()
     except AnalysisException:
         return []
+    return [r for r in rows if r["file"] == max(x["file"] for x in rows)]
