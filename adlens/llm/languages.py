@@ -77,6 +77,8 @@ def _probabilities(counts: dict[int, np.ndarray], shorter: np.ndarray, contexts:
 
 def build_model(languages: list[str], index: np.ndarray, gram: np.ndarray, n: np.ndarray, max_contexts: int) -> ByteModel:
     """Freeze the trees: ``n[i]`` times, language ``index[i]`` had the four bytes ``gram[i]``."""
+    if not languages:
+        return ByteModel([], np.empty(0, np.int32), np.empty((0, 0), np.float32))
     sums: list[list[dict[int, np.ndarray]]] = []
     for i in range(len(languages)):
         trees = []

@@ -37,11 +37,11 @@ class Rule:
 #: The default table.  Ratios are taken per word or per line.
 RULES = (
     Rule("words", "n_words", low=50, high=1_000_000),
-    Rule("word_length", "word_chars / n_words", low=2, high=20),
-    Rule("symbols", "n_symbols / n_words", high=0.25),
-    Rule("exclamations", "n_exclamations / n_words", high=0.5),
+    Rule("word_length", "try_divide(word_chars, n_words)", low=2, high=20),
+    Rule("symbols", "try_divide(n_symbols, n_words)", high=0.25),
+    Rule("exclamations", "try_divide(n_exclamations, n_words)", high=0.5),
     Rule("stop_words", "n_stop_words", low=2),
-    Rule("repeated_lines", "n_dup_lines / n_lines", high=0.5),
+    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", high=0.5),
 )
 
 

@@ -145,7 +145,7 @@ def compared(runs: Columns) -> tuple[Columns, np.ndarray]:
     return runs, np.bincount(digit, first)[digit] if len(digit) else np.empty(0)
 
 
-def _first_pass(threshold: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _first_pass(threshold: int, parts: int, crowd: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(_FACTORS[0], 2 * CHUNK + threshold)
         found: list[Columns] = []
@@ -164,7 +164,7 @@ def _first_pass(threshold: int, parts: int) -> Callable[[Iterator[pa.RecordBatch
         def sent() -> pa.RecordBatch:
             runs, sharing = compared({name: np.concatenate([f[name] for f in found]) for name in _RUN})
             found.clear()
-            crowded = (sharing > CROWD) & (runs["kind"] == COMPARE)
+            crowded = (sharing > crowd) & (runs["kind"] == COMPARE)
             runs["kind"][crowded] = np.where(_new(runs["gram"][crowded]), CROWDED, OPEN)
             settled = (runs["kind"] == REPEATED) | (runs["kind"] == OPEN)
             target = np.where(settled, runs["key"].astype(np.uint64), runs["gram"]) % np.uint64(parts)
@@ -193,9 +193,9 @@ def _second_pass(blocks: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
         runs = unpacked(table, _RUN)
         settled = (runs["kind"] == REPEATED) | (runs["kind"] == OPEN)
+        crowds = runs["gram"][runs["kind"] == CROWDED]
         rest, sharing = compared(_take(runs, ~settled))
-        digit = np.cumsum(_new(rest["gram"])) - 1
-        crowded = np.bincount(digit, rest["kind"] == CROWDED)[digit] > 0 if len(digit) else np.empty(0, bool)
+        crowded = np.isin(rest["gram"], crowds)
         rest["kind"] = np.where((rest["kind"] != REPEATED) & ((sharing > 1) | crowded), OPEN, rest["kind"]).astype(np.uint8)
         rest = _take(rest, (rest["kind"] == REPEATED) | (rest["kind"] == OPEN))
         spans = {name: np.r_[runs[name][settled], rest[name]] for name in _SPAN}
@@ -289,7 +289,7 @@ def remove_repeated_text(documents: DataFrame, threshold: int = 100, block_bytes
     texts = texts.withColumn("part", F.coalesce(F.pmod("key", F.lit(blocks)), F.pmod(F.xxhash64("text"), F.lit(blocks))).cast("long"))
     record = "part long, n long, data binary"
     spans = checkpointed(
-        texts.where("key IS NOT NULL").select("key", "text").mapInArrow(_first_pass(threshold, blocks), record)
+        texts.where("key IS NOT NULL").select("key", "text").mapInArrow(_first_pass(threshold, blocks, CROWD), record)
         .groupBy("part").applyInArrow(_second_pass(blocks), record))
     by_part = texts.groupBy("part")
     repeated = (by_part.cogroup(spans.groupBy("part")).applyInArrow(_windows(threshold, blocks), record)
