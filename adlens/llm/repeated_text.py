@@ -129,6 +129,11 @@ def _new(*columns: np.ndarray) -> np.ndarray:
     return np.r_[True, np.any([c[1:] != c[:-1] for c in columns], axis=0)] if len(columns[0]) else np.empty(0, bool)
 
 
+def _between(keys: np.ndarray, key: int | None) -> tuple[int, int]:
+    """Where a key stands among sorted ones; a null key stands nowhere."""
+    return (0, 0) if key is None else (int(np.searchsorted(keys, key)), int(np.searchsorted(keys, key, side="right")))
+
+
 def _take(columns: Columns, which: np.ndarray) -> Columns:
     return {name: c[which] for name, c in columns.items()}
 
@@ -212,7 +217,7 @@ def _windows(threshold: int, parts: int) -> Callable[[pa.Table, pa.Table], pa.Ta
         hashers = [Hasher(f, CHUNK + 2 * threshold) for f in _FACTORS] if len(spans["n"]) else []
         found = {name: [np.empty(0, kind)] for name, kind in _WINDOW.items()}
         for key, text in zip(texts["key"].to_pylist(), texts["text"], strict=True):
-            a, b = np.searchsorted(spans["key"], key), np.searchsorted(spans["key"], key, side="right")
+            a, b = _between(spans["key"], key)
             if a == b:
                 continue
             n = spans["n"][a:b].astype(np.int64)
@@ -249,8 +254,8 @@ def _removed(threshold: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         kept, counts = [], []
         for key, text in zip(texts["key"].to_pylist(), texts["text"], strict=True):
             text = text.as_py()
-            a, b = np.searchsorted(spans["key"], key), np.searchsorted(spans["key"], key, side="right")
-            if key is None or a == b:
+            a, b = _between(spans["key"], key)
+            if a == b:
                 kept.append(text)
                 counts.append((len(text), 0, 0))
                 continue
