@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlens.llm.tables import checkpointed, utf8
 
@@ -299,6 +300,6 @@ def remove_repeated_text(documents: DataFrame, threshold: int = 100, block_bytes
     by_part = texts.groupBy("part")
     repeated = (by_part.cogroup(spans.groupBy("part")).applyInArrow(_windows(threshold, blocks), record)
                 .groupBy("part").applyInArrow(_last_pass(blocks), record))
-    row_type = texts.schema["row"].dataType.simpleString()
-    return by_part.cogroup(spans.union(repeated).groupBy("part")).applyInArrow(
-        _removed(threshold), f"row {row_type}, kept binary, n_bytes long, n_removed long, n_spans long")
+    result = T.StructType([T.StructField("row", texts.schema["row"].dataType), T.StructField("kept", T.BinaryType()),
+                           *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
+    return by_part.cogroup(spans.union(repeated).groupBy("part")).applyInArrow(_removed(threshold), result)
