@@ -1,10 +1,10 @@
 """Model features, target labels and the train/test split.
 
-Category codes come from each column's distinct values (a small grouped
-table) joined back on the value; adaptive execution broadcasts that table
-when its measured size is small and falls back to a shuffle join otherwise.
+Category codes come from each column's distinct values, written as a small
+table and joined back on the value.  Spark broadcasts it when its size allows,
+so campaign rows are not shuffled on a column of a few values.
 Label thresholds are exact medians (:func:`adlens.operators.ranking.exact_median`)
-attached as scalar subqueries, so no join is needed for them.
+read once and put into the plan as constants, so no join is needed for them.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adlens.functions import measures as m
 from adlens.operators.ranking import exact_median
 from adlens.operators.stats import pairwise_correlations
+from adlens.plans import storage
 
 ENCODED_COLUMNS = ("channel", "goal", "segment", "location")
 
@@ -31,26 +32,26 @@ LABELS = ("high_roi", "high_profit", "success")
 _SPLIT_BUCKETS = 1_000_000
 
 
-def category_codes(df: DataFrame, col: str) -> DataFrame:
-    """``(value, code)``: 0-based position of each distinct non-NULL value in code-point order."""
-    values = df.select(F.col(col).alias("_value")).where(F.col("_value").isNotNull()).distinct()
-    # One row per distinct category value: the ordering window never sees campaign rows.
-    return values.withColumn("_code", (F.row_number().over(Window.orderBy("_value")) - 1).cast("int"))
+def category_codes(df: DataFrame, cols=ENCODED_COLUMNS) -> DataFrame:
+    """``(column, value, code)``: 0-based position of each distinct non-NULL value in code-point order.
+
+    The codes are written as a table of their own, so Spark knows its size before it plans a join with it.
+    """
+    combinations = df.select(*cols).distinct()
+    values = combinations.select(F.inline(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols))))
+    order = Window.partitionBy("column").orderBy("value")
+    codes = values.where(F.col("value").isNotNull()).distinct().withColumn("code", (F.row_number().over(order) - 1).cast("int"))
+    return storage.write_stage(codes, storage.new_run_folder(df.sparkSession, "category_codes"))
 
 
 def encode_categoricals(df: DataFrame, cols=ENCODED_COLUMNS, codes_from: DataFrame | None = None) -> DataFrame:
     """Add ``<col>_enc`` for each column; NULL and values unseen in ``codes_from`` get one past the last code."""
-    source = df if codes_from is None else codes_from
-    out = df
+    codes = category_codes(df if codes_from is None else codes_from, cols)
+    unseen = {r["column"]: r["count"] for r in codes.groupBy("column").count().collect()}
     for col in cols:
-        codes = category_codes(source, col)
-        unseen = codes.agg(F.count(F.lit(1)).cast("int")).scalar()
-        out = (
-            out.join(codes.withColumnRenamed("_value", col), col, "left")
-            .withColumn(f"{col}_enc", F.coalesce(F.col("_code"), unseen))
-            .drop("_code")
-        )
-    return out
+        own = codes.where(F.col("column") == col).select(F.col("value").alias(col), F.col("code").alias("_code"))
+        df = df.join(own, col, "left").withColumn(f"{col}_enc", F.coalesce("_code", F.lit(unseen.get(col, 0)))).drop("_code")
+    return df
 
 
 def train_test_split(df: DataFrame, key: str = "row_id", test_fraction: float = 0.2) -> DataFrame:

@@ -45,3 +45,14 @@ def test_feature_table_thresholds_use_training_rows(spark):
     df = features.feature_table(jobs._campaigns(spark, tables("sf0.01")))
     assert set(df.columns) >= set(features.CLEAN_FEATURES) | set(features.LABELS) | {"split", "row_id"}
     assert df.select("row_id").distinct().count() == df.count()
+
+
+def test_encoding_does_not_shuffle_on_categories(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        encoded = features.encode_categoricals(jobs._campaigns(spark, tables("sf0.01")))
+        plan = encoded._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
