@@ -31,7 +31,7 @@ from adlens.llm.tables import checkpointed, utf8
 #: Bytes of the first digit.
 GRAM = 32
 #: Windows hashed at a time.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 #: Runs with one first digit and different content that a task may send on to one place.
 CROWD = 8
 
@@ -186,7 +186,7 @@ def _first_pass(threshold: int, parts: int, crowd: int) -> Callable[[Iterator[pa
                     if size > CHUNK:
                         hash_waiting()
                         size = 0
-            if sum(len(f["n"]) for f in found) > 4 * CHUNK:
+            if sum(len(f["n"]) for f in found) > 8 * CHUNK:
                 yield sent()
         if waiting:
             hash_waiting()
