@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer, Tokenizer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,28 +26,36 @@ def _part(doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(_SHARES))
 
 
-def fit_domains(documents: DataFrame, labelled: DataFrame, max_labelled: int = 10_000, features: int = 1 << 14) -> PipelineModel:
+def _terms() -> Column:
+    """The words of a text (runs of letters and digits, in lower case), then the first five letters of each.
+
+    The beginnings let forms of one word, and compounds of it, share what is learned about them.
+    """
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    return F.concat(words, F.transform(words, lambda w: F.concat(F.lit("^"), F.left(w, F.lit(5)))))
+
+
+def fit_domains(documents: DataFrame, labelled: DataFrame, max_labelled: int = 10_000, features: int = 1 << 18) -> PipelineModel:
     """Multinomial logistic regression from the words of a text to its ``domain`` in ``labelled (doc_id, domain)``.
 
-    About ``max_labelled`` labelled documents are used, chosen by a hash of doc_id before any join.
+    The absolute size of the coefficients is penalised, so that the few words that mark a domain decide, however
+    long a text is.  About ``max_labelled`` labelled documents are used, chosen by a hash of doc_id before any join.
     """
     labelled = labelled.where("domain IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("domain").alias("domain"))
     chosen = min(_SHARES, int(_SHARES * max_labelled / max(1, labelled.count())))
     few = [df.where(_part(F.col("doc_id")) < chosen) for df in (documents.select("doc_id", "text"), labelled)]
-    train = checkpointed(few[0].join(few[1], "doc_id").select("domain", F.coalesce("text", F.lit("")).alias("text")))
-    stages = [Tokenizer(inputCol="text", outputCol="words"), HashingTF(inputCol="words", outputCol="counts", numFeatures=features, binary=True),
-              Normalizer(inputCol="counts", outputCol="features"), StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc"),
-              LogisticRegression(family="multinomial", regParam=1e-4, maxIter=30)]
+    train = checkpointed(few[0].join(few[1], "doc_id").select("domain", _terms().alias("terms")))
+    stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
+              StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc"),
+              LogisticRegression(family="multinomial", regParam=3e-3, elasticNetParam=1.0, maxIter=30)]
     return Pipeline(stages=stages).fit(train)
 
 
 def memberships(documents: DataFrame, model: PipelineModel) -> DataFrame:
     """``doc_id, n_tokens, membership``: the words of every document and its probability of each domain."""
-    table = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    for stage in model.stages:
-        if stage.__class__.__name__ != "StringIndexerModel":
-            table = stage.transform(table)
-    return table.select("doc_id", F.size(F.array_compact(F.array_remove("words", ""))).cast("long").alias("n_tokens"), vector_to_array("probability").alias("membership"))
+    hashing, _, classifier = model.stages
+    table = classifier.transform(hashing.transform(documents.select("doc_id", _terms().alias("terms"))))
+    return table.select("doc_id", F.expr("size(terms) DIV 2").alias("n_tokens"), vector_to_array("probability").alias("membership"))
 
 
 @dataclass(frozen=True)
@@ -115,11 +123,11 @@ def mix_to_weights(documents: DataFrame, labelled: DataFrame, weights: dict[str,
     """
     known = labelled.where("domain IS NOT NULL").join(documents.select("doc_id"), "doc_id", "left_semi").select("domain").distinct().limit(2).count()
     if known < 2:
-        return documents.select("doc_id", F.size(F.split(F.btrim(F.coalesce("text", F.lit(""))), r"\s+")).cast("long").alias("n_tokens"),
+        return documents.select("doc_id", (F.size(_terms()) / 2).cast("long").alias("n_tokens"),
                                 F.lit(None).cast("array<double>").alias("membership"), F.lit(1.0).alias("rate"), F.lit(1).cast("long").alias("copies"))
     model = fit_domains(documents, labelled, max_labelled)
     members = checkpointed(memberships(documents, model))
-    mix = fit_rates(members, model.stages[3].labels, weights, total, max_rate)
+    mix = fit_rates(members, model.stages[1].labels, weights, total, max_rate)
     rated = members.withColumn("rate", mix.rate())
     draw = F.coalesce(_part(F.xxhash64("doc_id")), F.lit(0)) / _SHARES
     return rated.withColumn("copies", F.floor(F.col("rate") + draw + 1e-9).cast("long"))
