@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,17 +35,27 @@ def _terms() -> Column:
     return F.concat(words, F.transform(words, lambda w: F.concat(F.lit("^"), F.left(w, F.lit(5)))))
 
 
-def fit_domains(documents: DataFrame, labelled: DataFrame, max_labelled: int = 10_000, features: int = 1 << 18) -> PipelineModel:
+def telling_terms(train: DataFrame, size: int) -> list[str]:
+    """The ``size`` terms whose spread over the domains of ``train (domain, terms)`` is furthest from chance, by chi-square."""
+    sizes = train.groupBy("domain").count().collect()
+    share = F.create_map(*(F.lit(x) for r in sizes for x in (r["domain"], r["count"] / sum(r["count"] for r in sizes))))
+    counts = train.select("domain", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term", "domain").agg(F.count("*").alias("n"))
+    told = counts.groupBy("term").agg((F.sum(F.col("n") ** 2 / share[F.col("domain")]) / F.sum("n") - F.sum("n")).alias("told"))
+    return [r["term"] for r in told.orderBy(F.desc("told"), "term").limit(size).collect()]
+
+
+def fit_domains(documents: DataFrame, labelled: DataFrame, max_labelled: int = 10_000, vocabulary: int = 2000) -> PipelineModel:
     """Multinomial logistic regression from the words of a text to its ``domain`` in ``labelled (doc_id, domain)``.
 
-    The absolute size of the coefficients is penalised, so that the few words that mark a domain decide, however
-    long a text is.  About ``max_labelled`` labelled documents are used, chosen by a hash of doc_id before any join.
+    Only the ``vocabulary`` most telling terms count, and the absolute size of their coefficients is penalised, so that
+    the few words that mark a domain decide, however long a text is.  About ``max_labelled`` labelled documents are
+    used, chosen by a hash of doc_id before any join.
     """
     labelled = labelled.where("domain IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("domain").alias("domain"))
     chosen = min(_SHARES, int(_SHARES * max_labelled / max(1, labelled.count())))
     few = [df.where(_part(F.col("doc_id")) < chosen) for df in (documents.select("doc_id", "text"), labelled)]
     train = checkpointed(few[0].join(few[1], "doc_id").select("domain", _terms().alias("terms")))
-    stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
+    stages = [CountVectorizerModel.from_vocabulary(telling_terms(train, vocabulary) or [""], "terms", "features").setBinary(True),
               StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc"),
               LogisticRegression(family="multinomial", regParam=3e-3, elasticNetParam=1.0, maxIter=30)]
     return Pipeline(stages=stages).fit(train)
@@ -53,8 +63,8 @@ def fit_domains(documents: DataFrame, labelled: DataFrame, max_labelled: int = 1
 
 def memberships(documents: DataFrame, model: PipelineModel) -> DataFrame:
     """``doc_id, n_tokens, membership``: the words of every document and its probability of each domain."""
-    hashing, _, classifier = model.stages
-    table = classifier.transform(hashing.transform(documents.select("doc_id", _terms().alias("terms"))))
+    counter, _, classifier = model.stages
+    table = classifier.transform(counter.transform(documents.select("doc_id", _terms().alias("terms"))))
     return table.select("doc_id", F.expr("size(terms) DIV 2").alias("n_tokens"), vector_to_array("probability").alias("membership"))
 
 
