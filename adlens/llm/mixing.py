@@ -27,12 +27,12 @@ def _part(doc_id: Column) -> Column:
 
 
 def _terms() -> Column:
-    """The words of a text (runs of letters and digits, in lower case), then the first five letters of each.
+    """The first five characters of each word of a text, in lower case.
 
-    The beginnings let forms of one word, and compounds of it, share what is learned about them.
+    Forms of one word, compounds of it and the punctuation after it thereby share what is learned about them.
     """
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    return F.concat(words, F.transform(words, lambda w: F.concat(F.lit("^"), F.left(w, F.lit(5)))))
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s"), "")
+    return F.transform(words, lambda w: F.left(w, F.lit(5)))
 
 
 def telling_terms(train: DataFrame, size: int) -> list[str]:
@@ -65,7 +65,7 @@ def memberships(documents: DataFrame, model: PipelineModel) -> DataFrame:
     """``doc_id, n_tokens, membership``: the words of every document and its probability of each domain."""
     counter, _, classifier = model.stages
     table = classifier.transform(counter.transform(documents.select("doc_id", _terms().alias("terms"))))
-    return table.select("doc_id", F.expr("size(terms) DIV 2").alias("n_tokens"), vector_to_array("probability").alias("membership"))
+    return table.select("doc_id", F.size("terms").cast("long").alias("n_tokens"), vector_to_array("probability").alias("membership"))
 
 
 @dataclass(frozen=True)
@@ -133,7 +133,7 @@ def mix_to_weights(documents: DataFrame, labelled: DataFrame, weights: dict[str,
     """
     known = labelled.where("domain IS NOT NULL").join(documents.select("doc_id"), "doc_id", "left_semi").select("domain").distinct().limit(2).count()
     if known < 2:
-        return documents.select("doc_id", (F.size(_terms()) / 2).cast("long").alias("n_tokens"),
+        return documents.select("doc_id", F.size(_terms()).cast("long").alias("n_tokens"),
                                 F.lit(None).cast("array<double>").alias("membership"), F.lit(1.0).alias("rate"), F.lit(1).cast("long").alias("copies"))
     model = fit_domains(documents, labelled, max_labelled)
     members = checkpointed(memberships(documents, model))
