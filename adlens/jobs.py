@@ -28,7 +28,7 @@ from adlens.operators import (
 from adlens.plans import dashboard, stages, storage
 from adlens.plans.stages import clean_export
 from adlens.sources import tables
-from adlens.sources.export import read_export
+from adlens.sources.export import read_export, read_export_csv
 from adlens.streaming import jobs as streaming
 from adlens.streaming.sources import stream_table
 
@@ -359,6 +359,16 @@ def train_adaboost(spark: SparkSession, folder: str) -> DataFrame:
     return _boost_one(spark, folder, "adaboost")
 
 
+def consolidate_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return one row per real campaign, from the campaign table and the clean export lines."""
+    table = cleaning.consolidate_campaigns(_campaigns(spark, folder), _export(spark, folder))
+    return storage.write_stage(table, storage.new_run_folder(spark, "consolidate_campaigns"))
+
+
+def exact_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.exact_column_profile(_campaigns(spark, folder))
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     table, _ = _feature_stage(spark, folder, "feature_importance")
     return models.feature_importance(table)
@@ -408,6 +418,12 @@ def run_all_stages(spark: SparkSession, folder: str, out: str | None = None) ->
     return stages.run_all_stages(spark, _export(spark, folder), out)
 
 
+def run_all_stages_from_csv(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Every stage from CSV export files (one file or a folder of them), resumed like :func:`run_all_stages`."""
+    out = out or storage.job_folder(spark, "run_all_stages", path, content=True)
+    return stages.run_all_stages(spark, read_export_csv(spark, path), out)
+
+
 def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and publish every chart table from the campaign and model tables."""
     builders = dashboard.chart_builders(

@@ -3,17 +3,17 @@
 Category codes come from each column's distinct values, written as a small
 table and joined back on the value.  Spark broadcasts it when its size allows,
 so campaign rows are not shuffled on a column of a few values.
-Label thresholds are exact medians (:func:`adlens.operators.ranking.exact_median`)
+Label thresholds are exact medians (:func:`adlens.operators.ranking.exact_quantiles`)
 read once and put into the plan as constants, so no join is needed for them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import measures as m
-from adlens.operators.ranking import exact_median
+from adlens.operators.ranking import exact_quantiles
 from adlens.operators.stats import pairwise_correlations
 from adlens.plans import storage
 
@@ -78,17 +78,10 @@ def label_inputs(df: DataFrame) -> DataFrame:
 def label_thresholds(eligible: DataFrame) -> dict[str, float]:
     """Exact medians of roi, profit, engagement and CTR over ``eligible`` rows.
 
-    The four columns are unpivoted into one long frame and their medians found
-    together (three passes over the rows); only the four numbers reach the driver.
+    Only the four numbers reach the driver.
     """
-    named = {"roi": F.col("roi"), "profit": F.col("_profit"), "engagement": F.col("engagement"),
-             "ctr": F.col("_ctr")}
-    long = eligible.select(F.inline(F.array(*[
-        F.struct(F.lit(k).alias("_name"), v.cast("double").alias("_x")) for k, v in named.items()
-    ])))
-    rows = exact_median(long, "_x", ["_name"], name="_median").collect()
-    found = {r["_name"]: r["_median"] for r in rows}
-    return {k: found.get(k) for k in named}
+    named = {"roi": F.col("roi"), "profit": F.col("_profit"), "engagement": F.col("engagement"), "ctr": F.col("_ctr")}
+    return {name: median for name, (median,) in exact_quantiles(eligible, named, [0.5]).items()}
 
 
 def with_labels(eligible: DataFrame, thresholds: dict) -> DataFrame:
@@ -172,10 +165,6 @@ def leakage_check(df: DataFrame, threshold: float = 0.95) -> DataFrame:
     )
 
 
-def as_columns(names) -> list[Column]:
-    return [F.col(n) for n in names]
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from adlens.functions.measures import KNOWN_CHANNELS, month_start
 from adlens.operators.cleaning import LINE_KEY, parse_fields, rejection_reason
-from adlens.operators.ranking import exact_median
 
 # Columns compared when deciding that two rows of an id carry the same campaign.
 CONTENT_COLUMNS = ("campaign_id", "campaign_name", "company", "campaign_date", "channel", "goal", "segment",
@@ -55,17 +54,17 @@ def load_delay_days(loaded_at: str = "loaded_at", date: str = "campaign_date"):
 def late_loaded_rows(df: DataFrame, limit_days: int = 30) -> DataFrame:
     """Per campaign month: rows, rows loaded more than ``limit_days`` late, largest and median delay."""
     delayed = df.select(month_start().alias("month"), load_delay_days().alias("delay_days"))
-    counts = delayed.groupBy("month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("delay_days") > limit_days).alias("late_rows"),
+    # There are few different delays, so a month is summed up from their counts.
+    counts = delayed.groupBy("month", "delay_days").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("month").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("delay_days") > limit_days, F.col("n"))), F.lit(0)).alias("late_rows"),
         F.max("delay_days").cast("int").alias("max_delay_days"),
-    )
-    medians = exact_median(delayed, "delay_days", ["month"], name="median_delay_days").drop("n")
-    return counts.join(medians, "month", "left").select(
+        F.percentile("delay_days", 0.5, F.col("n")).alias("median_delay_days"),
+    ).select(
         "month", "rows", "late_rows",
         F.try_divide(F.lit(100.0) * F.col("late_rows"), F.col("rows")).alias("late_pct"),
-        "max_delay_days",
-        F.col("median_delay_days").cast("double"),
+        "max_delay_days", "median_delay_days",
     )
 
 

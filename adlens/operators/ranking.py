@@ -1,4 +1,4 @@
-"""Running counts over sorted values and exact medians, without single-task windows.
+"""Running counts over sorted values and exact quantiles, without single-task windows.
 
 A running count over the sorted distinct values of a group (needed for ROC
 curves and AUC) would normally be one window over the whole group.  Here the
@@ -7,16 +7,21 @@ window per (group, bucket) counts inside each bucket and a tiny window over
 the per-bucket totals supplies each bucket's offset.  Every task therefore
 handles about ``1 / buckets`` of a group.
 
-Exact medians narrow the search with approximate quantiles: one pass finds a
-value range that must contain the middle ranks, a second pass counts rows
-below it and keeps only the distinct values inside it.
+Exact quantiles narrow the search with approximate ones: one pass finds a value
+range around each wanted rank, a second pass counts rows below it and keeps only
+the distinct values inside it.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.plans import storage
+
 DEFAULT_BUCKETS = 256
 DEFAULT_ACCURACY = 100000
 
@@ -39,7 +44,8 @@ def running_counts(counts: DataFrame, keys: list[str], value: str, measures: lis
         gk = ["_k"]
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*gk).agg(F.percentile_approx(value, fractions, accuracy).alias("_bounds"))
-    bounds = F.broadcast(bounds) if gk == ["_k"] else bounds
+    # Written first, so that Spark knows how small it is and need not shuffle the counts on keys of few values.
+    bounds = storage.write_stage(bounds, storage.new_run_folder(counts.sparkSession, "bucket_bounds"))
     placed = counts.join(bounds, gk).withColumn("_bucket", _bucket_of(F.col(value), F.col("_bounds"))).drop("_bounds")
 
     totals = placed.groupBy(*gk, "_bucket").agg(*[F.sum(m).alias(f"_bt_{m}") for m in measures])
@@ -62,52 +68,35 @@ def running_counts(counts: DataFrame, keys: list[str], value: str, measures: lis
     )
 
 
-def exact_median(df: DataFrame, value: str | Column, by: list[str] | None = None,
-                 accuracy: int = DEFAULT_ACCURACY, name: str = "median") -> DataFrame:
-    """Exact median of ``value`` per ``by`` group (the mean of the two middle values for an even count).
+def exact_quantiles(df: DataFrame, values: dict[str, Column], probabilities: Sequence[float],
+                    accuracy: int = DEFAULT_ACCURACY) -> dict[str, list[float | None]]:
+    """Exact quantiles of several columns at once, with linear interpolation between neighbouring values.
 
-    Returns one row per group with ``n`` (present values) and ``name``; groups
-    with no present value are absent.  The approximate pass brackets ranks
-    within ``2 * n / accuracy`` of the middle, so the exact pass keeps at most
-    that many rows' distinct values per group.
+    For n present values, probability p stands for position ``(n - 1) * p``.  Approximate quantiles give a range
+    around each position; only the distinct values inside it are counted and ranked.  The ranges are constants of
+    the later passes, so no row is shuffled or joined for its column.  A column without values gives None.
     """
-    by = list(by or [])
-    x = F.col(value) if isinstance(value, str) else value
-    single = not by
-    if single:
-        # One group: a constant key keeps every step an equi-join on one row.
-        df = df.withColumn("_k", F.lit(0))
-        by = ["_k"]
-    base = df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull())
+    base = df.select(*(v.cast("double").alias(name) for name, v in values.items()))
     margin = 2.0 / accuracy
-    lo_q, hi_q = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
-    bounds = base.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("_x").alias("_min"),
-        F.max("_x").alias("_max"),
-        F.percentile_approx("_x", [lo_q, hi_q], accuracy).alias("_q"),
-    ).select(
-        *by, "n",
-        F.when(F.lit(lo_q) <= 0, F.col("_min")).otherwise(F.col("_q")[0]).alias("_lo"),
-        F.when(F.lit(hi_q) >= 1, F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi"),
-    )
-    one = F.broadcast if single else (lambda d: d)
-    joined = base.join(one(bounds), by)
-    below = joined.groupBy(*by).agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
-    window_vals = (
-        joined.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-        .groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
-    )
-    stats = bounds.join(below, by)
-    ranked = window_vals.join(one(stats), by)
-    # 0-based ranks of the two middle values.
-    k_lo = F.floor((F.col("n") - 1) / 2)
-    k_hi = F.ceil((F.col("n") - 1) / 2)
-    cum = F.sum("_c").over(Window.partitionBy(*by).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = ranked.withColumn("_cum", F.col("_below") + cum)
-    picked = ranked.groupBy(*by, "n").agg(
-        F.min(F.when(F.col("_cum") >= k_lo + 1, F.col("_x"))).alias("_v_lo"),
-        F.min(F.when(F.col("_cum") >= k_hi + 1, F.col("_x"))).alias("_v_hi"),
-    )
-    keep = [] if single else by
-    return picked.select(*keep, "n", ((F.col("_v_lo") + F.col("_v_hi")) / 2).alias(name))
+    around = [q for p in probabilities for q in (max(0.0, p - margin), min(1.0, p + margin))]
+    found = base.agg(*(F.struct(F.count(name).alias("n"), F.percentile_approx(name, around, accuracy).alias("q")).alias(name) for name in values)).first()
+    cells = [(name, i, *found[name]["q"][2 * i:2 * i + 2]) for name in values if found[name]["n"] for i in range(len(probabilities))]
+    result: dict[str, list[float | None]] = {name: [None] * len(probabilities) for name in values}
+    if not cells:
+        return result
+    # The positions reach at most one value beyond their range.
+    beside = base.agg(*(F.struct(F.count_if(F.col(c) < low), F.max(F.when(F.col(c) < low, F.col(c))), F.min(F.when(F.col(c) > high, F.col(c))))
+                        for c, _, low, high in cells)).first()
+    inside = base.select(F.inline(F.filter(F.array(*(
+        F.struct(F.lit(at).alias("cell"), F.when(F.col(c).between(low, high), F.col(c)).alias("x"))
+        for at, (c, _, low, high) in enumerate(cells))), lambda e: e["x"].isNotNull()))).groupBy("cell", "x").count()
+    upto = F.sum("count").over(Window.partitionBy("cell").orderBy("x"))
+    places = [(found[c]["n"] - 1) * probabilities[i] for c, i, _, _ in cells]
+    wanted = F.array(*(F.array(F.lit(math.floor(h) - b[0]), F.lit(math.ceil(h) - b[0])) for h, b in zip(places, beside)))[F.col("cell")]
+    ranked = inside.withColumn("_upto", upto).withColumn("_held", F.filter(
+        wanted, lambda r: (r < F.col("_upto")) & (r >= F.col("_upto") - F.col("count"))))
+    held = {(r["cell"], rank): r["x"] for r in ranked.where(F.size("_held") > 0).collect() for rank in r["_held"]}
+    for at, ((name, i, _, _), h, (below, before, after)) in enumerate(zip(cells, places, beside)):
+        low, high = (held.get((at, rank - below), before if rank < below else after) for rank in (math.floor(h), math.ceil(h)))
+        result[name][i] = low + (high - low) * (h - math.floor(h))
+    return result

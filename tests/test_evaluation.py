@@ -71,8 +71,19 @@ def test_running_counts_many_buckets(spark):
         assert total == sum(c for (k2, _), c in data.items() if k2 == k)
 
 
-def test_exact_median_even_and_odd(spark):
-    from adlens.operators.ranking import exact_median
-    rows = [("x", float(v)) for v in (5, 1, 3, 2, 4)] + [("y", float(v)) for v in (10, 20, 30, 40)] + [("z", None)]
-    got = {r["g"]: r["median"] for r in exact_median(spark.createDataFrame(rows, "g string, v double"), "v", ["g"]).collect()}
-    assert got == {"x": 3.0, "y": 25.0}
+def test_exact_quantiles_equal_interpolation(spark):
+    import random
+
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from adlens.operators.ranking import exact_quantiles
+    draw = random.Random(5)
+    for n in (1, 2, 3, 4, 7, 3000):
+        rows = [(float(draw.randrange(9)), draw.random(), None) for _ in range(n)]
+        df = spark.createDataFrame(rows, "tied double, spread double, none double")
+        for accuracy in (100, 100000):
+            got = exact_quantiles(df, {c: F.col(c) for c in df.columns}, [0.25, 0.5, 0.75], accuracy)
+            for i, c in enumerate(("tied", "spread")):
+                assert got[c] == pytest.approx(np.quantile([r[i] for r in rows], [0.25, 0.5, 0.75]).tolist())
+            assert got["none"] == [None] * 3

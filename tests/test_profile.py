@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import bisect
 
+import pytest
 from pyspark.sql import functions as F
 
+from adlens import jobs
 from adlens.functions.measures import month_start
 from adlens.operators import profile
 from adlens.sources import tables
@@ -63,3 +65,14 @@ def test_profile_counts_every_row_and_nulls(spark):
         assert r["nulls"] == df.where(F.col(col).isNull()).count()
         assert r["non_null"] + r["nulls"] == n
         assert r["min"] <= r["q1"] <= r["median"] <= r["q3"] <= r["max"]
+
+
+def test_exact_profile_holds_exact_quartiles(spark):
+    import duckdb
+
+    folder = table_folder("sf0.01")
+    got = {r["column_name"]: r for r in jobs.exact_column_profile(spark, folder).collect()}
+    for column in ("roi", "clicks", "engagement"):
+        want = duckdb.sql(f"SELECT quantile_cont({column}::DOUBLE, [0.25, 0.5, 0.75]) FROM '{folder}/ad_campaigns.parquet'").fetchall()[0][0]
+        assert [got[column][q] for q in ("q1", "median", "q3")] == pytest.approx(want)
+    assert all(0 <= r["rank_error"] <= 0.01 for r in got.values())
