@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.languages import identify_languages
+from adlens.llm.lexical_search import search
 from adlens.llm.licenses import scan_licenses
 from adlens.llm.mixing import mix_to_weights
 from adlens.llm.near_duplicates import near_duplicates
@@ -15,6 +18,8 @@ from adlens.llm.repeated_text import remove_repeated_text
 from adlens.llm.search import top_products
 from adlens.llm.tables import documents
 from adlens.llm.token_counts import count_tokens
+from adlens.llm.token_ids import decode, encode
+from adlens.llm.whitening import whiten
 from adlens.sources.tables import read_table
 
 #: Shares of all words that each kind of document gets in a training mix.
@@ -73,3 +78,24 @@ def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often to train on each document to reach ``MIX_WEIGHTS``."""
     return mix_to_weights(documents(spark, folder), labelled_domains(spark, folder), MIX_WEIGHTS)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding in the 32 uncorrelated components that vary most, one row per component."""
+    white = whiten(read_table(spark, folder, "embeddings"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return white.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error", parts).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def document_token_ids(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Checksums of each document's token ids, and of the bytes that they stand for, in a vocabulary for many languages."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    told = decode(encode(documents(spark, folder), vocabulary), vocabulary)
+    return told.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents whose words match each benchmark item best, to find leaked test questions."""
+    return search(documents(spark, folder), read_table(spark, folder, "benchmark"))
