@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, Window
@@ -35,12 +36,18 @@ def boundaries(text: str) -> list[int]:
     return [end for end in ends if not text[end - 1].isspace()]
 
 
+def _id_lists(ids: Iterator[list[int]]) -> pa.ListArray:
+    """Token ids of several texts.  Each list is packed as it comes, for lists of Python numbers take ten times the space."""
+    packed = [np.array(i, np.int32) for i in ids]
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)], dtype=np.int32), np.concatenate([np.empty(0, np.int32), *packed]))
+
+
 def _encoded(vocabulary: bytes) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         encode = encoding(vocabulary).encode_ordinary
         for batch in batches:
-            ids = [encode(text.decode("utf-8", "replace")) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            ids = _id_lists(encode(text.as_py().decode("utf-8", "replace")) for text in batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
     return run
 
 
@@ -75,7 +82,7 @@ def _encoded_piece(vocabulary: bytes, size: int, overlap: int) -> Callable[[pa.T
         text = "".join([first, *(chunk[overlap:] for chunk in others)])
         end = piece["end"][-1].as_py()
         ids = encoding(vocabulary).encode_ordinary(text[piece["start"][0].as_py() - begin:None if end is None else end - begin])
-        return piece.select(["document", "doc_id", "copies", "piece"]).slice(0, 1).append_column("ids", pa.array([ids], pa.list_(pa.int32())))
+        return piece.select(["document", "doc_id", "copies", "piece"]).slice(0, 1).append_column("ids", _id_lists(iter([ids])))
     return run
 
 
@@ -120,7 +127,7 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     def run(batches: Batches) -> Batches:
         to_bytes = encoding(model).decode_bytes
         for batch in batches:
-            texts = [None if ids is None else to_bytes(ids) for ids in batch.column("ids").to_pylist()]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+            texts = pa.array((None if ids.values is None else to_bytes(ids.as_py()) for ids in batch.column("ids")), pa.binary())
+            yield batch.append_column("decoded", texts)
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
