@@ -9,16 +9,19 @@ folder (see :mod:`adlens.plans.storage`) and return the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.operators import (
     boosting,
     cleaning,
+    comparison,
     display,
     evaluation,
     features,
     kpis,
     models,
     performance,
+    prediction,
     profile,
     quality,
     reshape,
@@ -220,6 +223,10 @@ def top_features(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.top_features(tables.run_importances(spark, folder), 8)
 
 
+def compare_model_aucs(spark: SparkSession, folder: str) -> DataFrame:
+    return comparison.compare_model_aucs(tables.model_runs(spark, folder), tables.model_evals(spark, folder))
+
+
 # --- cleaning the raw export --------------------------------------------------------
 
 def _export(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,6 +381,18 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return models.feature_importance(table)
 
 
+def predict_plans(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Chances of every proposed campaign from models of past ones; fitted once for a campaign table and then loaded."""
+    out = out or storage.job_folder(spark, "plan_models", tables.table_path(folder, tables.CAMPAIGNS), content=True)
+    saved = storage.read_marker(spark, f"{out}/_fitted")
+    if not saved:
+        path = f"{out}/{storage.new_version()}"
+        run = prediction.fit_plan_models(_campaigns(spark, folder), path)
+        storage.write_marker(spark, f"{out}/_fitted", [("plan_models", path, run.n_train)])
+        saved = storage.read_marker(spark, f"{out}/_fitted")
+    return prediction.predict_plans(tables.plans(spark, folder), saved[0]["path"])
+
+
 def rule_score_auc(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.rule_score_auc(_campaigns(spark, folder))
 
@@ -424,6 +443,19 @@ def run_all_stages_from_csv(spark: SparkSession, path: str, out: str | None = No
     return stages.run_all_stages(spark, read_export_csv(spark, path), out)
 
 
+def run_everything_from_csv(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """From CSV export files to every stage table, trained model and dashboard chart: ``kind, name, rows``.
+
+    Calls on unchanged files share a folder, in which finished stages and published charts stay as they are.
+    """
+    out = out or storage.job_folder(spark, "run_everything", path, content=True)
+    ran = run_all_stages_from_csv(spark, path, out)
+    if not storage.read_marker(spark, f"{out}/charts/_manifests"):
+        dashboard.refresh_dashboard_tables(spark, dashboard.charts_of_run(spark, out), f"{out}/charts")
+    charts = [("chart", e["name"], e["rows"]) for e in storage.read_marker(spark, f"{out}/charts/_manifests")]
+    return ran.select(F.lit("stage").alias("kind"), F.col("stage").alias("name"), "rows").union(spark.createDataFrame(charts, "kind string, name string, rows long"))
+
+
 def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and publish every chart table from the campaign and model tables."""
     builders = dashboard.chart_builders(

@@ -222,7 +222,7 @@ SELECT run_id,
 FROM model_evals GROUP BY run_id
 """
 
-_LATEST_SQL = """
+LATEST_RUNS_SQL = """
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY model, target ORDER BY trained_at DESC, run_id DESC) AS rn
   FROM model_runs WHERE status = 'ok' AND auc IS NOT NULL) WHERE rn = 1
@@ -233,14 +233,14 @@ SELECT m.model,
   max(l.auc) FILTER (WHERE l.target = 'high_roi') AS auc_high_roi,
   max(l.auc) FILTER (WHERE l.target = 'high_profit') AS auc_high_profit,
   max(l.auc) FILTER (WHERE l.target = 'success') AS auc_success
-FROM (SELECT DISTINCT model FROM model_runs) m LEFT JOIN ({_LATEST_SQL}) l USING (model)
+FROM (SELECT DISTINCT model FROM model_runs) m LEFT JOIN ({LATEST_RUNS_SQL}) l USING (model)
 GROUP BY m.model
 """
 
 BEST_MODEL_PER_TARGET_SQL = f"""
 SELECT target, max(model) FILTER (WHERE r = 1) AS model, max(auc) FILTER (WHERE r = 1) AS auc,
        max(auc) FILTER (WHERE r = 2) AS runner_up_auc
-FROM (SELECT *, row_number() OVER (PARTITION BY target ORDER BY auc DESC, model ASC) AS r FROM ({_LATEST_SQL}))
+FROM (SELECT *, row_number() OVER (PARTITION BY target ORDER BY auc DESC, model ASC) AS r FROM ({LATEST_RUNS_SQL}))
 GROUP BY target
 """
 

@@ -46,7 +46,11 @@ def category_codes(df: DataFrame, cols=ENCODED_COLUMNS) -> DataFrame:
 
 def encode_categoricals(df: DataFrame, cols=ENCODED_COLUMNS, codes_from: DataFrame | None = None) -> DataFrame:
     """Add ``<col>_enc`` for each column; NULL and values unseen in ``codes_from`` get one past the last code."""
-    codes = category_codes(df if codes_from is None else codes_from, cols)
+    return encode_with(df, category_codes(df if codes_from is None else codes_from, cols), cols)
+
+
+def encode_with(df: DataFrame, codes: DataFrame, cols=ENCODED_COLUMNS) -> DataFrame:
+    """Add ``<col>_enc`` for each column from stored codes; NULL and values without a code get one past the last."""
     unseen = {r["column"]: r["count"] for r in codes.groupBy("column").count().collect()}
     for col in cols:
         own = codes.where(F.col("column") == col).select(F.col("value").alias(col), F.col("code").alias("_code"))

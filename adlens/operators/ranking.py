@@ -2,10 +2,9 @@
 
 A running count over the sorted distinct values of a group (needed for ROC
 curves and AUC) would normally be one window over the whole group.  Here the
-values are first cut into buckets at approximate quantiles of the group; a
-window per (group, bucket) counts inside each bucket and a tiny window over
-the per-bucket totals supplies each bucket's offset.  Every task therefore
-handles about ``1 / buckets`` of a group.
+values of all groups are cut into even ranges and stored once.  A window counts
+inside each range, and a tiny one over the totals of the ranges supplies what
+lies before it, so no task handles more than a range, however large a group is.
 
 Exact quantiles narrow the search with approximate ones: one pass finds a value
 range around each wanted rank, a second pass counts rows below it and keeps only
@@ -22,50 +21,30 @@ from pyspark.sql import functions as F
 
 from adlens.plans import storage
 
-DEFAULT_BUCKETS = 256
 DEFAULT_ACCURACY = 100000
 
 
-def _bucket_of(value: Column, bounds: Column) -> Column:
-    """Number of bucket boundaries strictly below ``value``; monotone in ``value``."""
-    return F.size(F.filter(bounds, lambda b: b < value))
-
-
 def running_counts(counts: DataFrame, keys: list[str], value: str, measures: list[str],
-                   buckets: int = DEFAULT_BUCKETS, accuracy: int = 10000) -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """For rows with one distinct ``value`` per ``keys`` group, add ``<m>_below``: the sum of
     measure ``m`` over the group's rows with a smaller value, and ``<m>_total``: its group total.
-    """
-    out_cols = list(counts.columns)
-    gk = list(keys)
-    if not gk:
-        # One group: a constant key keeps every step an equi-join on one row.
-        counts = counts.withColumn("_k", F.lit(0))
-        gk = ["_k"]
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*gk).agg(F.percentile_approx(value, fractions, accuracy).alias("_bounds"))
-    # Written first, so that Spark knows how small it is and need not shuffle the counts on keys of few values.
-    bounds = storage.write_stage(bounds, storage.new_run_folder(counts.sparkSession, "bucket_bounds"))
-    placed = counts.join(bounds, gk).withColumn("_bucket", _bucket_of(F.col(value), F.col("_bounds"))).drop("_bounds")
 
-    totals = placed.groupBy(*gk, "_bucket").agg(*[F.sum(m).alias(f"_bt_{m}") for m in measures])
-    before_bucket = Window.partitionBy(*gk).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole_group = Window.partitionBy(*gk)
-    offsets = totals.select(
-        *gk, "_bucket",
-        *[F.coalesce(F.sum(f"_bt_{m}").over(before_bucket), F.lit(0)).alias(f"_off_{m}") for m in measures],
-        *[F.sum(f"_bt_{m}").over(whole_group).alias(f"{m}_total") for m in measures],
-    )
-    inside = Window.partitionBy(*gk, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    local = placed.select(
-        "*", *[F.coalesce(F.sum(m).over(inside), F.lit(0)).alias(f"_in_{m}") for m in measures]
-    )
-    joined = local.join(offsets, gk + ["_bucket"])
-    return joined.select(
-        *out_cols,
-        *[(F.col(f"_off_{m}") + F.col(f"_in_{m}")).alias(f"{m}_below") for m in measures],
-        *[F.col(f"{m}_total") for m in measures],
-    )
+    The values are cut into ``buckets`` ranges; by default their size decides how many.
+    """
+    spark, out_cols = counts.sparkSession, counts.columns
+    ranged = counts.repartitionByRange(*filter(None, [buckets]), *keys, value).withColumn("_range", F.spark_partition_id())
+    # Stored, so that the ranges are the same for both uses below and the counts are computed once.
+    stored = storage.write_stage(ranged, storage.new_run_folder(spark, "ranges"))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = stored.groupBy(*keys, "_range").agg(*(F.sum(m).alias(f"_{m}") for m in measures)).select(
+        *keys, "_range",
+        *(F.coalesce(F.sum(f"_{m}").over(before), F.lit(0)).alias(f"_{m}_before") for m in measures),
+        *(F.sum(f"_{m}").over(group).alias(f"{m}_total") for m in measures))
+    inside = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    counted = stored.withColumns({f"_{m}_inside": F.coalesce(F.sum(m).over(inside), F.lit(0)) for m in measures})
+    return counted.join(totals, [*keys, "_range"]).select(
+        *out_cols, *((F.col(f"_{m}_before") + F.col(f"_{m}_inside")).alias(f"{m}_below") for m in measures), *(f"{m}_total" for m in measures))
 
 
 def exact_quantiles(df: DataFrame, values: dict[str, Column], probabilities: Sequence[float],

@@ -10,12 +10,15 @@ refresh leaves no manifest and changes nothing readers see.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators import evaluation, kpis, performance, reshape, stats
-from adlens.plans import storage
+from adlens.operators.models import PipelineClassifier, ranked_importances
+from adlens.plans import stages, storage
+from adlens.plans.parallel import side_by_side
 
 
 def chart_builders(campaigns: DataFrame, runs: DataFrame, importances: DataFrame,
@@ -45,15 +48,32 @@ def refresh_dashboard_tables(spark: SparkSession, builders: dict[str, Callable[[
                              out: str) -> DataFrame:
     """Write every chart table under ``out`` and publish a manifest; return ``(chart, rows)``."""
     version = storage.new_version()
-    entries = []
-    for chart, build in builders.items():
+
+    def write(chart: str) -> tuple[str, str, int]:
         path = f"{out}/{chart}/{version}"
-        table = storage.write_stage(build(), path)
-        entries.append((chart, path, table.count()))
+        return chart, path, storage.write_stage(builders[chart](), path).count()
+
+    entries = side_by_side(spark, [partial(write, chart) for chart in builders])
     storage.write_marker(spark, f"{out}/_manifests/{version}", entries)
     return spark.createDataFrame([(c, r) for c, _, r in entries], "chart string, rows bigint")
 
 
+def charts_of_run(spark: SparkSession, run: str) -> dict[str, Callable[[], DataFrame]]:
+    """Chart builders that read nothing but the results of a finished stage run.
+
+    Every trained model counts as one run, numbered by its name and target.
+    """
+    folders = stages.model_folders(spark, run)
+    trained = sorted((r["model"], r["target"], r["auc"], r["n_train"]) for stage in folders for r in stages.stage_table(spark, run, stage).collect())
+    runs = spark.createDataFrame([(i, *r, "ok") for i, r in enumerate(trained, 1)], "run_id long, model string, target string, auc double, train_rows long, status string")
+    runs = runs.withColumn("trained_at", F.lit(0).cast("timestamp"))
+    train, boosted = (spark.read.parquet(f"{folder}/scores") for folder in folders.values())
+    evals = train.union(boosted).join(runs.select("run_id", "model", "target"), ["model", "target"]).select("run_id", "row_id", "score", "label")
+    forest = next(i for i, r in enumerate(trained, 1) if r[:2] == ("random_forest", "high_roi"))
+    importances = ranked_importances(PipelineClassifier.load(f"{folders['train_clean_models']}/random_forest/high_roi"), runs)
+    return chart_builders(stages.stage_table(spark, run, "load_clean_campaigns"), runs, importances.withColumn("run_id", F.lit(forest).cast("long")), evals)
+
+
 def read_chart(spark: SparkSession, out: str, chart: str) -> DataFrame:
     """The chart table named by the newest complete manifest."""
     manifests = spark.read.schema(storage.MARKER_SCHEMA).option("recursiveFileLookup", True).json(
