@@ -407,8 +407,8 @@ def _stream_folder(spark: SparkSession, job: str, folder: str, table: str) -> st
 def ingest_new_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the export into clean and quarantine tables; return the clean table after the stream."""
     out = out or _stream_folder(spark, "ingest_new_exports", folder, tables.EXPORT)
-    clean, _ = streaming.ingest_exports(streaming.export_stream(spark, folder), out)
-    return spark.read.parquet(clean)
+    streaming.ingest_exports(streaming.export_stream(spark, folder), out)
+    return streaming.ingested(spark, out)
 
 
 def score_plans_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

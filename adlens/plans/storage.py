@@ -114,3 +114,13 @@ def read_marker(spark: SparkSession, path: str) -> list:
     except AnalysisException:
         return []
     return [r for r in rows if r["file"] == max(x["file"] for x in rows)]
+
+
+def read_attempts(spark: SparkSession, path: str, name: str) -> list[tuple[str, str, str]]:
+    """``(folder, attempt, table path)`` of every marker in the folders under ``path`` that names the table."""
+    try:
+        found = spark.read.schema(MARKER_SCHEMA).option("recursiveFileLookup", True).json(path)
+        rows = found.where(F.col("name") == name).select(F.slice(F.split(F.input_file_name(), "/"), -3, 2).alias("at"), "path").collect()
+    except AnalysisException:
+        return []
+    return [(*r["at"], r["path"]) for r in rows]

@@ -1,27 +1,31 @@
 """Streaming jobs over the export feed and the plan submissions.
 
-Exactly-once comes from Structured Streaming itself: the file source logs
-which files each micro-batch read, the state store (for de-duplication and
-aggregation) is versioned with each batch, and the Parquet file sink commits
-a batch's files in its own log.  A stopped query restarted on the same
-checkpoint folder resumes after its last committed batch.
+The file source logs which files each micro-batch read, and the state store is
+versioned with each batch, so a stopped query restarted on the same checkpoint
+folder resumes after its last committed batch.  A job with several results
+writes those of a batch to new folders and records them in one commit; readers
+take the newest commit of every batch, so a batch that was stopped half way or
+ran twice counts once.
 
 No watermark is used: export lines may arrive months after their campaign
-and every one still counts, so de-duplication state keeps every line key.
-That state is spread over the shuffle partitions; for very large feeds use
-the RocksDB state store provider.
+and every one still counts.  Repeated lines are recognised by ranges of line
+numbers (see :mod:`adlens.streaming.repeats`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from adlens.functions.measures import pct_of, profit, revenue
 from adlens.operators import cleaning, scoring
-from adlens.operators.performance import channel_table_measures, with_loss_flag
+from adlens.operators.performance import with_loss_flag
 from adlens.plans import storage
 from adlens.sources.export import EXPORT_SCHEMA
+from adlens.streaming.repeats import first_copies
+from adlens.streaming.sources import stream_table
 
 
 def _run(query) -> None:
@@ -36,28 +40,48 @@ def _start(df: DataFrame, out: str, checkpoint: str, trigger: dict | None):
     return writer.start(out)
 
 
-def ingest_exports(lines: DataFrame, out: str, trigger: dict | None = None) -> tuple[str, str]:
-    """Stream export lines into a clean table and a quarantine table under ``out``.
+def _start_batches(df: DataFrame, out: str, write: Callable[[DataFrame, int], dict[str, DataFrame]], trigger: dict | None):
+    """Run ``write`` on every micro-batch and commit the tables that it names, by name, under ``out``."""
+    def publish(batch: DataFrame, epoch: int) -> None:
+        spark, folder = batch.sparkSession, f"{out}/batches/{epoch:012d}-{storage.new_version()}"
+        entries = []
+        for name, table in write(batch, epoch).items():
+            storage.write_table(table, f"{folder}/{name}")
+            entries.append((name, f"{folder}/{name}", 0))
+        storage.write_marker(spark, f"{out}/_commits/{epoch:012d}", entries)
+
+    return (df.writeStream.option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(publish)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def committed(spark: SparkSession, out: str, name: str, before: int | None = None) -> list[str]:
+    """Folders of one table of a streaming job, in the order of its batches, up to the batch ``before``."""
+    newest = {}
+    for epoch, attempt, path in sorted(storage.read_attempts(spark, f"{out}/_commits", name)):
+        if before is None or int(epoch) < before:
+            newest[epoch] = path
+    return list(newest.values())
+
+
+def ingest_exports(lines: DataFrame, out: str, trigger: dict | None = None) -> None:
+    """Stream export lines into a clean table and a quarantine table under ``out``; see :func:`ingested`.
 
-    Each (file, line) key passes once through streaming de-duplication, then is
-    validated exactly as the batch cleaning does.  Two queries share the
-    source: one appends passing lines, one appends rejected lines.  With the
-    default trigger both process what has arrived and stop; pass e.g.
-    ``{"processingTime": "1 minute"}`` to keep them running.
-    Returns the clean and quarantine table paths.
+    One query drops repeated lines, validates the rest exactly as the batch cleaning does, and writes
+    both tables.  With the default trigger it processes what has arrived and stops; pass e.g.
+    ``{"processingTime": "1 minute"}`` to keep it running.
     """
-    distinct = lines.dropDuplicates(list(cleaning.LINE_KEY))
-    validated = cleaning.parse_fields(distinct.withColumn("_raw_line", cleaning.raw_line()))
-    validated = validated.withColumn("reason", cleaning.rejection_reason(validated))
-    clean = cleaning.clean_rows(validated)
-    rejected = cleaning.quarantine_rows(validated)
-    queries = [
-        _start(clean, f"{out}/clean", f"{out}/_checkpoints/clean", trigger),
-        _start(rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine", trigger),
-    ]
-    for q in queries:
-        _run(q)
-    return f"{out}/clean", f"{out}/quarantine"
+    def write(batch: DataFrame, _: int) -> dict[str, DataFrame]:
+        validated = cleaning.judge(batch)
+        return {"clean": cleaning.clean_rows(validated), "quarantine": cleaning.quarantine_rows(validated)}
+
+    _run(_start_batches(first_copies(lines), out, write, trigger))
+
+
+def ingested(spark: SparkSession, out: str, table: str = "clean") -> DataFrame:
+    """The clean or the quarantine table of :func:`ingest_exports`, as far as it has come."""
+    schema = getattr(cleaning, f"{table}_rows")(cleaning.judge(spark.createDataFrame([], EXPORT_SCHEMA))).schema
+    paths = committed(spark, out, table)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def score_plans_stream(plans: DataFrame, out: str, trigger: dict | None = None) -> str:
@@ -69,53 +93,43 @@ def score_plans_stream(plans: DataFrame, out: str, trigger: dict | None = None)
     return f"{out}/scored"
 
 
-_COMMIT_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("path", T.StringType())])
+def _channel_values() -> dict[str, Column]:
+    """What the channel table is computed from; sums of two batches add up."""
+    return {"rows": F.lit(1), "revenue": revenue(), "profit": profit(), "roi": F.col("roi"), "engagement": F.col("engagement"),
+            "profitable": (profit() > 0).cast("int")}
 
 
-def streaming_channel_performance(lines: DataFrame, out: str, trigger: dict | None = None) -> str:
-    """Keep the channel table current while export lines stream in.
+def streaming_channel_performance(lines: DataFrame, out: str, trigger: dict | None = None) -> None:
+    """Keep the channel table current while export lines stream in; see :func:`latest_channel_table`.
 
-    Lines are de-duplicated by key and cleaned; a stateful aggregation keeps
-    per-channel sums.  Each micro-batch writes the complete table to a new
-    folder and then records it in ``out/_commits``; readers take the newest
-    committed table, so a half-written batch is never read.
+    Every micro-batch adds the sums of its clean new lines to those of the batch before, a few rows in all.
     """
-    distinct = lines.dropDuplicates(list(cleaning.LINE_KEY))
-    parsed = cleaning.parse_fields(distinct)
-    clean = parsed.where(cleaning.rejection_reason(parsed).isNull())
-    table = clean.groupBy("channel").agg(*channel_table_measures())
+    def write(batch: DataFrame, epoch: int) -> dict[str, DataFrame]:
+        judged = cleaning.judge(batch)
+        sums = judged.where("reason IS NULL").groupBy("channel").agg(*(F.sum(c).alias(name) for name, c in _channel_values().items()))
+        for path in committed(batch.sparkSession, out, "sums", before=epoch)[-1:]:
+            sums = sums.union(batch.sparkSession.read.parquet(path))
+        types = {f.name: f.dataType for f in sums.schema}
+        return {"sums": sums.groupBy("channel").agg(*(F.sum(name).cast(types[name]).alias(name) for name in _channel_values())).coalesce(1)}
 
-    def publish(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        path = f"{out}/tables/epoch-{epoch:012d}-{storage.new_version()}"
-        storage.write_table(with_loss_flag(batch), path)
-        spark.createDataFrame([(int(epoch), path)], _COMMIT_SCHEMA).coalesce(1).write.json(
-            f"{out}/_commits/epoch-{epoch:012d}-{storage.new_version()}")
-
-    query = (
-        table.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{out}/_checkpoints/channel")
-        .foreachBatch(publish)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-    _run(query)
-    return out
+    _run(_start_batches(first_copies(lines), out, write, trigger))
 
 
 def latest_channel_table(spark: SparkSession, out: str) -> DataFrame:
-    """The newest committed channel table written by :func:`streaming_channel_performance`."""
-    commits = spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True).json(f"{out}/_commits")
-    latest = commits.orderBy(F.col("epoch").desc(), F.col("path").desc()).first()
-    if latest is None:
+    """The channel table after the newest batch of :func:`streaming_channel_performance`."""
+    paths = committed(spark, out, "sums")
+    if not paths:
         return spark.createDataFrame([], "channel string, rows bigint, revenue double, profit double, "
                                          "mean_roi double, profitable_pct double, mean_engagement double, "
                                          "is_loss boolean")
-    return spark.read.parquet(latest["path"])
+    # Clean lines have every value, so all means are over all rows.
+    rows = F.col("rows")
+    return with_loss_flag(spark.read.parquet(paths[-1]).select(
+        "channel", "rows", F.col("revenue").cast("double").alias("revenue"), F.col("profit").cast("double").alias("profit"),
+        (F.col("roi").cast("double") / rows).alias("mean_roi"), pct_of(F.col("profitable"), rows).alias("profitable_pct"),
+        (F.col("engagement").cast("double") / rows).alias("mean_engagement")))
 
 
 def export_stream(spark: SparkSession, folder: str, name: str = "ad_campaign_csv",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    from adlens.streaming.sources import stream_table
-
     return stream_table(spark, folder, name, EXPORT_SCHEMA, max_files_per_trigger)

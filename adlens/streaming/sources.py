@@ -17,12 +17,3 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
-
-
-def stream_files(spark: SparkSession, path: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream every Parquet file arriving in the folder ``path``."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)

@@ -49,11 +49,11 @@ def test_clean_stage_equals_the_clean_query(spark, scratch):
 def test_replayed_ingestion_adds_no_duplicates(spark, scratch):
     out = os.path.join(scratch, "ingest")
     folder = table_folder("sf0.001")
-    clean, _ = streaming.ingest_exports(streaming.export_stream(spark, folder), out)
-    once = spark.read.parquet(clean).count()
+    streaming.ingest_exports(streaming.export_stream(spark, folder), out)
+    once = streaming.ingested(spark, out).count()
     # The same files replayed through the same checkpoint are not ingested again.
     streaming.ingest_exports(streaming.export_stream(spark, folder), out)
-    table = spark.read.parquet(clean)
+    table = streaming.ingested(spark, out)
     assert table.count() == once
     assert table.select("source_file", "line_no").distinct().count() == once
     assert once == jobs.load_clean_campaigns(spark, folder).count()
