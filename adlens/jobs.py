@@ -28,7 +28,7 @@ from adlens.operators import (
     scoring,
     stats,
 )
-from adlens.plans import dashboard, stages, storage
+from adlens.plans import dashboard, profile_history, stages, storage
 from adlens.plans.stages import clean_export
 from adlens.sources import tables
 from adlens.sources.export import read_export, read_export_csv
@@ -286,6 +286,12 @@ def significance_report(spark: SparkSession, folder: str) -> DataFrame:
     return _stage(spark, "significance_report", stats.significance_report(_campaigns(spark, folder)))
 
 
+def campaign_profile_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The exploration summary as of every load month; a later call reads only the months that have come since."""
+    out = out or storage.job_folder(spark, "profile_history", tables.table_path(folder, tables.CAMPAIGNS))
+    return profile_history.profile_history(profile_history.add_months(_campaigns(spark, folder), out))
+
+
 # --- features and labels ----------------------------------------------------------------------
 
 def encode_categoricals(spark: SparkSession, folder: str) -> DataFrame:
