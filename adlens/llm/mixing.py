@@ -26,13 +26,18 @@ def _part(doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(_SHARES))
 
 
+def _words() -> Column:
+    """The words of a text in lower case."""
+    return F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s"), "")
+
+
 def _terms() -> Column:
-    """The first five characters of each word of a text, in lower case.
+    """What is learned from a text: its whole words without the punctuation after them, and the first five characters of each.
 
-    Forms of one word, compounds of it and the punctuation after it thereby share what is learned about them.
+    Whole words tell apart what begins alike; beginnings share what is learned about the forms and compounds of a word.
     """
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s"), "")
-    return F.transform(words, lambda w: F.left(w, F.lit(5)))
+    words = _words()
+    return F.concat(F.transform(words, lambda w: F.concat(F.lit("="), F.rtrim(w, F.lit(".,;:!?")))), F.transform(words, lambda w: F.left(w, F.lit(5))))
 
 
 def telling_terms(train: DataFrame, size: int) -> list[str]:
@@ -44,7 +49,7 @@ def telling_terms(train: DataFrame, size: int) -> list[str]:
     return [r["term"] for r in told.orderBy(F.desc("told"), "term").limit(size).collect()]
 
 
-def fit_domains(documents: DataFrame, labelled: DataFrame, max_labelled: int = 10_000, vocabulary: int = 2000) -> PipelineModel:
+def fit_domains(documents: DataFrame, labelled: DataFrame, max_labelled: int = 10_000, vocabulary: int = 5000) -> PipelineModel:
     """Multinomial logistic regression from the words of a text to its ``domain`` in ``labelled (doc_id, domain)``.
 
     Only the ``vocabulary`` most telling terms count, and the absolute size of their coefficients is penalised, so that
@@ -64,8 +69,8 @@ def fit_domains(documents: DataFrame, labelled: DataFrame, max_labelled: int = 1
 def memberships(documents: DataFrame, model: PipelineModel) -> DataFrame:
     """``doc_id, n_tokens, membership``: the words of every document and its probability of each domain."""
     counter, _, classifier = model.stages
-    table = classifier.transform(counter.transform(documents.select("doc_id", _terms().alias("terms"))))
-    return table.select("doc_id", F.size("terms").cast("long").alias("n_tokens"), vector_to_array("probability").alias("membership"))
+    table = classifier.transform(counter.transform(documents.select("doc_id", F.size(_words()).cast("long").alias("n_tokens"), _terms().alias("terms"))))
+    return table.select("doc_id", "n_tokens", vector_to_array("probability").alias("membership"))
 
 
 @dataclass(frozen=True)
@@ -126,18 +131,21 @@ def mix_to_weights(documents: DataFrame, labelled: DataFrame, weights: dict[str,
     """How often to use each document so that predicted domains get their target share of all words.
 
     ``labelled`` gives the ``domain`` of some doc_ids, ``weights`` the target of each domain (0 if missing).  Returns
-    ``doc_id, n_tokens, membership`` (in alphabetical order of the domains), ``rate``, and ``copies``: the rate rounded up or
-    down by a fixed draw for each doc_id, so that a rerun chooses alike.  A null or empty text has no words and the rate
+    ``doc_id, n_tokens, membership`` (in alphabetical order of the domains), ``rate``, ``copies``: the rate rounded up or
+    down by a fixed draw for each doc_id, so that a rerun chooses alike, and ``totals``, the same in every row: each
+    ``domain`` with the words it should get (``target``) and is expected to get (``reached``).  A null or empty text has no words and the rate
     that its membership gives.  Repeated rows get equal rates.  Without labelled documents of two domains or more,
-    membership is null and every rate is 1.
+    membership and totals are null and every rate is 1.
     """
     known = labelled.where("domain IS NOT NULL").join(documents.select("doc_id"), "doc_id", "left_semi").select("domain").distinct().limit(2).count()
     if known < 2:
-        return documents.select("doc_id", F.size(_terms()).cast("long").alias("n_tokens"),
-                                F.lit(None).cast("array<double>").alias("membership"), F.lit(1.0).alias("rate"), F.lit(1).cast("long").alias("copies"))
+        return documents.select("doc_id", F.size(_words()).cast("long").alias("n_tokens"),
+                                F.lit(None).cast("array<double>").alias("membership"), F.lit(1.0).alias("rate"), F.lit(1).cast("long").alias("copies"),
+                                F.lit(None).cast("array<struct<domain:string,target:double,reached:double>>").alias("totals"))
     model = fit_domains(documents, labelled, max_labelled)
     members = checkpointed(memberships(documents, model))
     mix = fit_rates(members, model.stages[1].labels, weights, total, max_rate)
     rated = members.withColumn("rate", mix.rate())
     draw = F.coalesce(_part(F.xxhash64("doc_id")), F.lit(0)) / _SHARES
-    return rated.withColumn("copies", F.floor(F.col("rate") + draw + 1e-9).cast("long"))
+    totals = (F.struct(F.lit(d).alias("domain"), F.lit(t).alias("target"), F.lit(r).alias("reached")) for d, t, r in zip(mix.domains, mix.targets, mix.reached, strict=True))
+    return rated.withColumns({"copies": F.floor(F.col("rate") + draw + 1e-9).cast("long"), "totals": F.array(*totals)})

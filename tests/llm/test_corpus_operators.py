@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adlens.llm import repeated_text
 from adlens.llm.chats import format_chats, read_back
 from adlens.llm.components import connected_components
-from adlens.llm.mixing import mix_to_weights
+from adlens.llm.mixing import fit_domains, fit_rates, memberships, mix_to_weights
 from adlens.llm.near_duplicates import fingerprint_links, near_duplicates
 from adlens.llm.packing import pack
 from adlens.llm.search import top_products
@@ -106,6 +106,26 @@ def test_chats_of_any_layout_are_read_back(spark):
     assert got[6].loss_text == nasty and got[2].loss_text == "c"
 
 
+def test_rates_equal_least_squares(spark):
+    draw = np.random.default_rng(8)
+    n, p = draw.integers(1, 500, 60), draw.dirichlet([1, 1, 1], 60)
+    members = spark.createDataFrame([(int(a), b.tolist()) for a, b in zip(n, p)], "n_tokens long, membership array<double>")
+    mix = fit_rates(members, ["a", "b", "c"], {"a": 2, "b": 1, "c": 1})
+    rates = np.array([r.rate for r in members.select(mix.rate().alias("rate")).collect()])
+    assert rates.min() >= 0 and (n * rates) @ p == pytest.approx(n.sum() * np.array([0.5, 0.25, 0.25]), rel=1e-3)
+    assert mix.reached == pytest.approx(((n * rates) @ p).tolist()) and mix.targets == pytest.approx((n.sum() * np.array([0.5, 0.25, 0.25])).tolist())
+
+
+def test_rare_words_mark_unseen_documents(spark):
+    # Invented texts: one telling word among many common ones marks the low domain.
+    draw = random.Random(9)
+    rows = [(i, " ".join([*draw.choices("abcdefgh", k=60), *(["rotten."] if i % 5 == 0 else [])]), "low" if i % 5 == 0 else "high") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    found = memberships(docs.where("doc_id >= 300"), fit_domains(docs, docs.where("doc_id < 300").select("doc_id", "domain"))).collect()
+    low = [r.membership[1] for r in found if r.doc_id % 5 == 0]
+    assert sum(x > 0.5 for x in low) >= 0.9 * len(low) and all(r.membership[1] < 0.5 for r in found if r.doc_id % 5)
+
+
 def test_mix_meets_its_targets(spark, odd, empty):
     # Invented texts of two kinds.
     docs = spark.range(400).selectExpr("id AS doc_id", "repeat(IF(id % 4 = 0, 'bad awful worst ', 'good fine nice '), 20) AS text")
