@@ -27,6 +27,7 @@ from adlens.operators import (
     reshape,
     scoring,
     stats,
+    validation,
 )
 from adlens.plans import dashboard, profile_history, stages, storage
 from adlens.plans.stages import clean_export
@@ -399,6 +400,15 @@ def predict_plans(spark: SparkSession, folder: str, out: str | None = None) -> D
     return prediction.predict_plans(tables.plans(spark, folder), saved[0]["path"])
 
 
+def tune_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated choice of a model for every target; the chosen ones are saved."""
+    return validation.tune_models(_campaigns(spark, folder), storage.new_run_folder(spark, "tune_models"))
+
+
+def backtest_models(spark: SparkSession, folder: str) -> DataFrame:
+    return validation.backtest_models(_campaigns(spark, folder))
+
+
 def rule_score_auc(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.rule_score_auc(_campaigns(spark, folder))
 

@@ -9,7 +9,7 @@ read once and put into the plan as constants, so no join is needed for them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import measures as m
@@ -111,24 +111,26 @@ def target_labels(df: DataFrame, thresholds: dict | None = None) -> DataFrame:
 FEATURE_INPUTS = ("acquisition_cost", "impressions", "clicks", "engagement", "duration_days", "roi")
 
 
-def feature_table(df: DataFrame, test_fraction: float = 0.2, with_outcomes: bool = False) -> DataFrame:
+def feature_table(df: DataFrame, test_fraction: float = 0.2, with_outcomes: bool = False, *, keep=(),
+                  split: Column | None = None, codes_from: DataFrame | None = None) -> DataFrame:
     """Features, labels and split for every row with all model inputs present.
 
-    Category codes use the whole input table; label thresholds are medians of
-    the training rows only, so nothing about the test rows leaks into labels.
+    Category codes use the whole input table, or ``codes_from``; label thresholds are medians of
+    the training rows only, so nothing about the test rows leaks into labels.  ``split`` says which
+    rows are 'train' and 'test' in place of the draw by row_id, and ``keep`` names further columns to keep.
     """
     usable = df.where(F.coalesce(*[F.when(F.col(c).isNull(), F.lit(False)) for c in FEATURE_INPUTS],
                                  F.lit(True)))
-    coded = encode_categoricals(usable, codes_from=df)
-    split = train_test_split(coded, "row_id", test_fraction)
-    rated = m.with_rate_metrics(split).withColumns({"_profit": m.profit(), "_ctr": F.col("ctr")})
+    usable = train_test_split(usable, "row_id", test_fraction) if split is None else usable.withColumn("split", split)
+    coded = encode_categoricals(usable, codes_from=df if codes_from is None else codes_from)
+    rated = m.with_rate_metrics(coded).withColumns({"_profit": m.profit(), "_ctr": F.col("ctr")})
     thresholds = label_thresholds(rated.where(F.col("split") == "train"))
     labelled = with_labels(rated, thresholds)
     cols = [
         "row_id", "ctr", "cpc", "cpm", "engagement_x_ctr", "channel_score", "channel_enc", "goal_enc",
         "segment_enc", "location_enc", "engagement", "impressions", "clicks",
         F.col("acquisition_cost").cast("double").alias("acquisition_cost"), "duration_days",
-        *LABELS, "split",
+        *LABELS, "split", *keep,
     ]
     if with_outcomes:
         cols += [
