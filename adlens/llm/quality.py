@@ -36,7 +36,7 @@ class Rule:
 
 #: The default table.  Ratios are taken per word or per line.
 RULES = (
-    Rule("words", "n_words", low=50, high=1_000_000),
+    Rule("words", "n_words", low=50),
     Rule("word_length", "try_divide(word_chars, n_words)", low=2, high=20),
     Rule("symbols", "try_divide(n_symbols, n_words)", high=0.25),
     Rule("exclamations", "try_divide(n_exclamations, n_words)", high=0.5),

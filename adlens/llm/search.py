@@ -147,7 +147,7 @@ def top_products(vectors: DataFrame, queries: str = "vec_id % 20 = 0", k: int =
     Components count as ``floor(scale * x)``.  Returns ``query_id, rank, vec_id, score``, ranks from 1, ties
     to the smaller vec_id, fewer rows where there are fewer vectors, and never the query itself.  Rows
     without an id or with a null or non-finite component take no part; shorter vectors count as having
-    zeros at the end.  A vec_id that repeats is found as often as it occurs.
+    zeros at the end.  A vec_id that repeats is found as often as it occurs, but asks only once.
 
     Pivots are ``n_pivots`` vectors chosen by hash; all vectors are indexed.  Both sides of a pivot are
     cut into blocks of about ``block_vectors`` and ``block_queries``, so no task depends on how many
@@ -155,7 +155,7 @@ def top_products(vectors: DataFrame, queries: str = "vec_id % 20 = 0", k: int =
     """
     whole = checkpointed(vectors.select("vec_id", "embedding").mapInArrow(_scaled(scale), "vec_id long, v binary, width int, norm2 double"))
     size = whole.agg(F.max("width"), F.max("norm2"), F.count("*")).first()
-    asked = whole.where(queries).select(F.col("vec_id").alias("query_id"), "v", F.lit(float("-inf")).alias("floor"))
+    asked = whole.where(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("v").alias("v")).withColumn("floor", F.lit(float("-inf")))
     if not size[2]:
         return asked.selectExpr("query_id", "1 AS rank", "query_id AS vec_id", "0L AS score")
     width, length2 = size[0], size[1]
