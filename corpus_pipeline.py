@@ -1,7 +1,7 @@
 """A training corpus from raw documents: filter, remove copies, cut repeated passages, mix and pack.
 
 Every stage takes (spark, docs, folder) and works on all that the one before kept.  Between stages the
-documents are written as Parquet, so a failed run can go on from the last table.
+documents are written as Parquet; a run that is given the folder of one that stopped goes on from its last table.
 """
 
 from __future__ import annotations
@@ -15,17 +15,17 @@ from adlens.llm.packing import pack
 from adlens.llm.quality import quality
 from adlens.llm.repeated_text import remove_repeated_text
 from adlens.llm.tables import documents
-from adlens.plans.storage import new_run_folder, write_stage
+from adlens.plans.storage import new_run_folder, new_version, read_marker, write_marker, write_stage
 from adlens.sources.tables import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules.  A null or short text does not."""
     return quality(docs).where("kept").select("_row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of every group of near copies."""
+    """The document with the smallest doc_id of every group of near copies, once; a row without a doc_id goes."""
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
@@ -62,9 +62,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every stage to the documents of a table folder and return the packed sequences."""
-    docs, out = documents(spark, folder), new_run_folder(spark, "corpus_pipeline")
-    for i, (_, stage) in enumerate(STAGES):
-        docs = write_stage(stage(spark, docs, folder), f"{out}/stage_{i}")
+def run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply every stage to the documents of a table folder and return the packed sequences.
+
+    Tables are written under ``out``, by default a new folder.  Stages that a run has completed there are not run again.
+    """
+    docs, out = documents(spark, folder), out or new_run_folder(spark, "corpus_pipeline")
+    for i, (name, stage) in enumerate(STAGES):
+        marker = f"{out}/_done/stage_{i}"
+        if done := read_marker(spark, marker):
+            docs = spark.read.parquet(done[0]["path"])
+            continue
+        path = f"{out}/stage_{i}/{new_version()}"
+        docs = write_stage(stage(spark, docs, folder), path)
+        write_marker(spark, marker, [(name, path, 0)])
     return docs
