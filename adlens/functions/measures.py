@@ -74,11 +74,6 @@ def cpm(cost: str | Column = "acquisition_cost", impressions: str | Column = "im
     return _guarded_ratio(_c(cost), _c(impressions), 1000.0)
 
 
-def engagement_ctr(engagement: str | Column = "engagement", ctr_col: Column | None = None) -> Column:
-    """Engagement score times CTR; NULL if either is NULL."""
-    return _c(engagement).cast("double") * (ctr() if ctr_col is None else ctr_col)
-
-
 def channel_score(channel: str | Column = "channel", scores: dict | None = None,
                   default: int = DEFAULT_CHANNEL_SCORE) -> Column:
     """Rule score of a channel: an exact, case-sensitive lookup with a default for other text and NULL."""

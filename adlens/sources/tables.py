@@ -37,11 +37,6 @@ def campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CAMPAIGNS)
 
 
-def export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw export as stored text lines (all columns strings)."""
-    return read_table(spark, folder, EXPORT)
-
-
 def plans(spark: SparkSession, folder: str) -> DataFrame:
     """Proposed campaigns submitted for scoring."""
     return read_table(spark, folder, PLANS)

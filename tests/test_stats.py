@@ -93,3 +93,13 @@ def test_significance_report_rows(spark):
     rows = {r["test"]: r for r in stats.significance_report(jobs._campaigns(spark, tables("sf0.01"))).collect()}
     assert set(rows) == {"chi2_channel_profitable", "welch_gender_roi", "anova_location_roi", "anova_duration_roi"}
     assert rows["chi2_channel_profitable"]["significant"] is True
+
+
+def test_tails_settle_for_billions_of_rows():
+    from statistics import NormalDist
+
+    from adlens.functions.distributions import f_sf, t_two_sided
+
+    for rows in (1e6, 1e10):
+        assert abs(t_two_sided(1.5, rows) - 2 * NormalDist().cdf(-1.5)) < 1e-4
+        assert abs(f_sf(1.5 ** 2, 1, rows) - 2 * NormalDist().cdf(-1.5)) < 1e-4
