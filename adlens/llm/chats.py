@@ -20,30 +20,58 @@ OPEN, CLOSE = "<turn>", "</turn>\n"
 class Layout:
     """Where a record of this shape keeps its turns.
 
-    ``example`` is a record of the shape; its field paths make the fingerprint.  Either ``turns`` lists
-    ``(role, path)`` in order, or ``each`` names the path of an array and ``role`` and ``text`` the paths in it.
+    Either ``turns`` lists ``(role, path)`` in order, or ``each`` names the path of an array and ``role`` and ``text``
+    the paths in it.  These paths make the fingerprint of the shape.
     """
 
-    example: str
     turns: tuple[tuple[str, str], ...] = ()
     each: str = ""
     role: str = ""
     text: str = ""
 
+    def paths(self) -> tuple[tuple[str, str], ...]:
+        """The nested field paths that a record of this shape has, as ``(array, path in it)``."""
+        return ((self.each, self.role), (self.each, self.text)) if self.each else tuple(("", path) for _, path in self.turns)
+
 
 LAYOUTS = (
-    Layout('{"prompt": "", "response": ""}', (("user", "$.prompt"), ("assistant", "$.response"))),
-    Layout('{"prompt": "", "completion": ""}', (("user", "$.prompt"), ("assistant", "$.completion"))),
-    Layout('{"instruction": "", "output": ""}', (("user", "$.instruction"), ("assistant", "$.output"))),
-    Layout('{"system": "", "instruction": "", "output": ""}', (("system", "$.system"), ("user", "$.instruction"), ("assistant", "$.output"))),
-    Layout('{"messages": [{"role": "", "content": ""}]}', each="$.messages", role="$.role", text="$.content"),
-    Layout('{"conversations": [{"from": "", "value": ""}]}', each="$.conversations", role="$.from", text="$.value"),
+    Layout((("user", "$.prompt"), ("assistant", "$.response"))),
+    Layout((("user", "$.prompt"), ("assistant", "$.completion"))),
+    Layout((("system", "$.system"), ("user", "$.prompt"), ("assistant", "$.response"))),
+    Layout((("user", "$.instruction"), ("assistant", "$.output"))),
+    Layout((("system", "$.system"), ("user", "$.instruction"), ("assistant", "$.output"))),
+    Layout(each="$.messages", role="$.role", text="$.content"),
+    Layout(each="$.conversations", role="$.from", text="$.value"),
 )
 
 
-def fingerprint(record: Column) -> Column:
-    """A hash of the field paths of a variant, whatever the types of their values."""
-    return F.xxhash64(F.regexp_replace(F.schema_of_variant(record), r": [A-Z]+(\([0-9,]+\))?(?=[,>])", ""))
+def _items(record: Column, path: str) -> Column:
+    return F.try_variant_get(record, path, "array<variant>")
+
+
+def _has(record: Column, array: str, path: str) -> Column:
+    """Whether a record has a field, if only in one item of an array; an empty array has all of them."""
+    if array:
+        items = _items(record, array)
+        return (F.size(items) == 0) | F.exists(items, lambda x: _has(x, "", path))
+    return F.try_variant_get(record, path, "variant").isNotNull()
+
+
+def fingerprint(record: Column, layouts: tuple[Layout, ...]) -> Column:
+    """A hash of those field paths of a variant that any layout uses; further fields do not change it."""
+    known = sorted({p for at in layouts for p in at.paths()})
+    return F.xxhash64(F.concat_ws("\n", *(F.when(_has(record, *p), F.lit("".join(p))) for p in known)))
+
+
+def _shape(layout: Layout) -> Column:
+    return F.xxhash64(F.lit("\n".join("".join(p) for p in sorted(layout.paths()))))
+
+
+def _text(record: Column, path: str) -> Column:
+    """A text, or the texts of a list of parts one after another."""
+    parts = _items(record, path)
+    told = F.transform(parts, lambda p: F.coalesce(F.try_variant_get(p, "$.text", "string"), F.when(F.schema_of_variant(p) == "STRING", F.try_variant_get(p, "$", "string"))))
+    return F.when(parts.isNotNull(), F.array_join(told, "")).otherwise(F.variant_get(record, path, "string"))
 
 
 def _turns(record: Column, layout: Layout) -> Column:
@@ -51,17 +79,15 @@ def _turns(record: Column, layout: Layout) -> Column:
         return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
     if layout.each:
-        items = F.variant_get(record, layout.each, "array<variant>")
-        return F.transform(items, lambda x: turn(F.variant_get(x, layout.role, "string"), F.variant_get(x, layout.text, "string")))
-    return F.array(*(turn(F.lit(role), F.variant_get(record, path, "string")) for role, path in layout.turns))
+        return F.transform(_items(record, layout.each), lambda x: turn(F.variant_get(x, layout.role, "string"), _text(x, layout.text)))
+    return F.array(*(turn(F.lit(role), _text(record, path)) for role, path in layout.turns))
 
 
 def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Add ``turns``, an array of ``role, text``, to ``conv_id, record``; null where no layout fits."""
-    parsed = records.select("conv_id", F.try_parse_json("record").alias("record"))
-    parsed = parsed.withColumn("shape", fingerprint(F.col("record")))
-    choice = reduce(lambda none, at: F.when(F.col("shape") == fingerprint(F.parse_json(F.lit(at.example))), _turns(F.col("record"), at)).otherwise(none),
-                    layouts, F.lit(None))
+    parsed = records.select("conv_id", F.from_json("record", "variant", {"maxStringLen": str(2 ** 31 - 1)}).alias("record"))
+    parsed = parsed.withColumn("shape", fingerprint(F.col("record"), layouts))
+    choice = reduce(lambda none, at: F.when(F.col("shape") == _shape(at), _turns(F.col("record"), at)).otherwise(none), layouts, F.lit(None))
     return parsed.select("conv_id", choice.alias("turns"))
 
 
@@ -83,8 +109,9 @@ def format_chats(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, trai
 
     A turn is ``<turn>role``, a line feed, its text and ``</turn>``.  ``loss_spans`` has ``start`` (from 0) and
     ``length``, in characters of ``formatted``, of each text whose role is in ``trained``.  A missing or null role or
-    text is empty.  A record of an unknown layout, a broken one or null gives null in both columns; repeated
-    records are formatted as often as they occur.
+    text is empty.  Fields that no layout uses are ignored.  A text in parts is joined; parts without text add nothing.
+    A record of an unknown layout, a broken one or null gives null in both columns; repeated records are formatted as
+    often as they occur.
     """
     body = F.transform("turns", lambda t: F.struct(
         escaped(_one_line(t["role"])).alias("role"), escaped(t["text"]).alias("text"), t["role"].isin(*trained).alias("trained")))
