@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa
 
 def _cut(vocabulary: bytes, capacity: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary).encode_ordinary
+        encode = partial(encoding(vocabulary).encode, allowed_special="all")
         for batch in batches:
             out = []
             for doc_id, text in rows(batch, "doc_id", "text"):
@@ -41,6 +42,7 @@ def pieces(documents: DataFrame, vocabulary: str | None = None, capacity: int =
     """Token counts of every document, each ended by ``end_id``, in pieces of at most ``capacity``.
 
     Only longer documents are cut, and only their first piece may be shorter than ``capacity``.
+    A special token that a text spells out is one token.
     Returns ``doc_id, piece, start, length, ids_crc32``, the last over little-endian 32-bit ids.
     """
     model = read_vocabulary(vocabulary or default_vocabulary())

@@ -35,12 +35,16 @@ def read_vocabulary(path: str) -> bytes:
 
 @cache
 def encoding(vocabulary: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a byte-level BPE vocabulary.  Strings of special tokens in a text are ordinary text."""
+    """The tokenizer of a byte-level BPE vocabulary.
+
+    Its ``encode_ordinary`` takes strings of special tokens in a text as ordinary text.
+    """
+    special: dict[str, int] = {}
     if vocabulary[:1] == b"{":
         model = json.loads(vocabulary)
-        special = {t["content"] for t in model.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
         of = _byte_of()
         ranks = {bytes(map(of.__getitem__, token)): i for token, i in model["model"]["vocab"].items() if token not in special}
     else:
         ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
