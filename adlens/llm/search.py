@@ -49,10 +49,10 @@ def _scaled(scale: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 
 def scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whole inner products of rows of ``a`` with rows of ``b``; doubles hold them exactly up to 2**53."""
+    """Whole inner products of rows of ``a`` with rows of ``b``; doubles hold them exactly up to 2**53, then integers take over."""
     if a.size and b.size and np.abs(a).max() * np.abs(b).max() * a.shape[1] >= 2.0 ** 53:
-        return (a.astype(object) @ b.astype(object).T).astype(np.float64)
-    return a @ b.T
+        return a.astype(np.int64) @ b.astype(np.int64).T
+    return (a @ b.T).astype(np.int64)
 
 
 def _bound(query2: np.ndarray, length2: float, near: np.ndarray | float, far: np.ndarray | float, at: np.ndarray) -> np.ndarray:
@@ -68,20 +68,20 @@ def top_in_block(queries: np.ndarray, query_ids: np.ndarray, at: np.ndarray, flo
     ``distance`` and ``at`` are distances of vectors and queries to the block's pivot.
     """
     if not len(queries) or not len(ids):
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     order = np.argsort(distance, kind="stable")
     vectors, ids, distance = vectors[order], ids[order], distance[order]
     query2 = (queries ** 2).sum(axis=1)
     rings = [(distance[i:i + RING].min(), distance[i:i + RING].max(), i) for i in range(0, len(ids), RING)]
     kth = floor.copy()
-    row, vec, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    row, vec, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     for near, far, i in sorted(rings, key=lambda r: max(0, r[0] - np.median(at), np.median(at) - r[1])):
         open_rows = np.flatnonzero(_bound(query2, length2, near, far, at) >= kth)
         if not len(open_rows):
             continue
         got = scores(queries[open_rows], vectors[i:i + RING])
-        got[query_ids[open_rows, None] == ids[None, i:i + RING]] = -np.inf
-        a, b = np.nonzero((got >= kth[open_rows, None]) & np.isfinite(got))
+        other = query_ids[open_rows, None] != ids[None, i:i + RING]
+        a, b = np.nonzero((got >= kth[open_rows, None]) & other)
         row, vec, score = np.r_[row, open_rows[a]], np.r_[vec, ids[i + b]], np.r_[score, got[a, b]]
         best = np.lexsort((vec, -score, row))
         row, vec, score = row[best], vec[best], score[best]
@@ -136,7 +136,7 @@ def _searched(width: int, length2: float, k: int) -> Callable[[pa.Table, pa.Tabl
         row, vec, score = top_in_block(
             _matrix(queries["v"], width), query_ids, queries["at"].to_numpy(), queries["floor"].to_numpy().copy(),
             _matrix(vectors["v"], width), vectors["vec_id"].to_numpy(), vectors["distance"].to_numpy(), length2, k)
-        return pa.table({"query_id": query_ids[row], "vec_id": vec, "score": score.astype(np.int64)})
+        return pa.table({"query_id": query_ids[row], "vec_id": vec, "score": score})
     return run
 
 
