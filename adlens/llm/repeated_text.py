@@ -287,8 +287,13 @@ def remove_repeated_text(documents: DataFrame, threshold: int = 100, block_bytes
         raise ValueError(f"threshold must lie between {GRAM + 1} and {GRAM + 255}")
     rest = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
     texts = documents.select(F.struct(*rest).alias("row"), F.col("doc_id").cast("long").alias("key"), utf8().alias("text"))
-    size = texts.groupBy("key").agg(F.count("key").alias("n"), F.sum(F.octet_length("text")).alias("size")).agg(F.max("n"), F.sum("size")).first()
-    if (size[0] or 0) > 1:
+    size = texts.groupBy("key").agg(F.count("key").alias("n"), F.sum(F.octet_length("text")).alias("size")).agg(
+        F.max("n"), F.sum("size"), F.min("key"), F.max("key")).first()
+    if (size[0] or 0) > 1 and size[0] * (max(-size[2], size[3]) + 1) >= 1 << 63:
+        # No room to number the repeats within such ids: rows are numbered in their order instead.
+        ranked = texts.where("key IS NOT NULL").repartitionByRange("key", "text").sortWithinPartitions("key", "text")
+        texts = checkpointed(ranked.withColumn("key", F.monotonically_increasing_id()).union(texts.where("key IS NULL")))
+    elif (size[0] or 0) > 1:
         nth = F.row_number().over(Window.partitionBy("key", F.when(F.col("key").isNull(), F.xxhash64("text"))).orderBy("text"))
         texts = texts.withColumn("key", F.col("key") * size[0] + nth - 1)
     blocks = 2 * math.ceil((size[1] or 0) / block_bytes / 2) + 1
