@@ -34,6 +34,12 @@ TEMPLATES = (
     ("cc-by-nc", "licensed under cc by nc 4 0"),
 )
 
+#: Words that make a licence another one, with what they add to its label.
+VARIANTS = {"noncommercial": "nc", "commercial": "nc", "nc": "nc", "noderivatives": "nd", "noderivs": "nd", "derivatives": "nd", "nd": "nd",
+            "sharealike": "sa", "alike": "sa", "sa": "sa", "lesser": "lesser", "affero": "affero"}
+#: Words shortly before a notice that deny it.
+DENIALS = frozenset({"not", "never", "isn", "wasn", "aren", "no"})
+
 #: Maps ASCII capitals to small letters and every other byte that is not part of a word to a space.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 
@@ -119,13 +125,13 @@ class Automaton:
                 yield place, state, run
 
 
-def _chained(found: list[tuple[int, int, int]], automaton: Automaton, sizes: list[int], least: int, gap: int) -> dict[int, float]:
-    """The largest share of each template that a chain of runs of ``least`` words or more covers.
+def _chained(found: list[tuple[int, int, int]], automaton: Automaton, sizes: list[int], least: int, gap: int) -> dict[int, tuple[float, int, int]]:
+    """The largest share of each template that a chain of runs of ``least`` words or more covers, with its first and last place.
 
     A run continues a chain when it starts within ``gap`` words of it and further on in the template.
     """
-    open_chains: dict[int, tuple[int, int, int]] = {}
-    best: dict[int, float] = {}
+    open_chains: dict[int, tuple[int, int, int, int]] = {}
+    best: dict[int, tuple[float, int, int]] = {}
     for i, (place, state, run) in enumerate(found):
         if run < least or i + 1 < len(found) and found[i + 1][0] == place + 1 and found[i + 1][2] == run + 1:
             continue
@@ -133,15 +139,25 @@ def _chained(found: list[tuple[int, int, int]], automaton: Automaton, sizes: lis
         for t, end in automaton.ends[state]:
             ends.setdefault(t, []).append(end)
         for t, places in ends.items():
-            at, upto, covered = open_chains.get(t, (-gap - 1, -1, 0))
+            at, upto, covered, start = open_chains.get(t, (-gap - 1, -1, 0, 0))
             later = [e for e in places if e > upto] if place - run - at <= gap else []
             end = min(later or places)
-            covered = covered + min(run, end - upto) if later else run
-            open_chains[t] = (place, end, covered)
-            best[t] = max(best.get(t, 0.0), covered / sizes[t])
+            covered, start = (covered + min(run, end - upto), start) if later else (run, place - run + 1)
+            open_chains[t] = (place, end, covered, start)
+            best[t] = max(best.get(t, (0.0, 0, 0)), (covered / sizes[t], start, place))
     return best
 
 
+def _variant(label: str, template: list[bytes], words: list[bytes], start: int, end: int) -> str | None:
+    """The label of a notice at ``words[start:end + 1]``; None if it is denied or names another version."""
+    found = {w.decode("utf-8", "replace") for w in words[start:end + 1]}
+    known = {w.decode() for w in template}
+    if DENIALS & {w.decode("utf-8", "replace") for w in words[max(0, start - 3):start]} or any(w.isdigit() and w not in found for w in known):
+        return None
+    added = {VARIANTS[w] for w in found & VARIANTS.keys()} - {VARIANTS[w] for w in known & VARIANTS.keys()}
+    return "-".join([label, *sorted(added)])
+
+
 def _scanner(phrases: dict[str, str], templates: tuple[tuple[str, str], ...], share: float, least: int, gap: int) -> Callable:
     texts = [words_of(t.encode()) for t in [*phrases, *(t for _, t in templates)]]
     labels, n_phrases, sizes = [*phrases.values(), *(label for label, _ in templates)], len(phrases), [len(t) for t in texts]
@@ -156,10 +172,10 @@ def _scanner(phrases: dict[str, str], templates: tuple[tuple[str, str], ...], sh
                 named = [(t, place - n + 1) for place, state, length in found for t, n in automaton.phrases[state] if t < n_phrases and n <= length]
                 covered = _chained(found, automaton, sizes, least, gap)
                 base = {labels[t] for t, _ in named}
-                more = {labels[t] for t, x in covered.items() if t >= n_phrases and x >= share}
+                more = {_variant(labels[t], texts[t], words, a, b) for t, (x, a, b) in covered.items() if t >= n_phrases and x >= share} - {None}
                 starts = [start for _, start in named]
                 out.append((doc_id, len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
-                            ",".join(sorted(base | more)), 1.0 if base else min(1.0, max(covered.values(), default=0.0))))
+                            ",".join(sorted(base | more)), 1.0 if base else min(1.0, max((x for x, _, _ in covered.values()), default=0.0))))
             columns = zip(*out, strict=True) if out else [()] * len(_RESULT)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _RESULT, strict=True)], schema=_RESULT)
     return run
@@ -175,7 +191,8 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, templ
 
     ``phrases`` count wherever their words stand together: ``n_base`` places, ``first_word`` and
     ``last_word`` the smallest and largest start (null without one), ``base_labels`` their labels.
-    ``labels`` adds those of templates of which a chain covers ``share`` or more.  ``score`` is the
+    ``labels`` adds those of templates of which a chain covers ``share`` or more.  Words that set a variant apart are
+    added to the label (``cc-by-nc-sa``); a notice of another version, or one denied by "not", gives none.  ``score`` is the
     largest covered share, 1 with a phrase.  A null or empty text has no words and no labels.  Rows are
     scanned one by one, so repeated rows repeat in the result; other columns are not read.
     """

@@ -13,7 +13,7 @@ from adlens.llm.chats import format_chats, read_back
 from adlens.llm.components import connected_components
 from adlens.llm.mixing import fit_domains, fit_rates, memberships, mix_to_weights
 from adlens.llm.near_duplicates import fingerprint_links, near_duplicates
-from adlens.llm.packing import pack
+from adlens.llm.packing import pack, pieces
 from adlens.llm.search import top_products
 
 from .conftest import ODD
@@ -66,6 +66,17 @@ def test_removed_bytes_equal_brute_force(spark, odd, empty, monkeypatch):
     assert repeated_text.remove_repeated_text(odd).count() == len(ODD) and repeated_text.remove_repeated_text(empty).count() == 0
 
 
+def test_repeats_of_very_large_ids_are_numbered(spark):
+    text, ids = "".join(map(str, range(100))), [-(1 << 62), 7, 7, (1 << 63) - 2, None]
+    got = repeated_text.remove_repeated_text(spark.createDataFrame([(i, text) for i in ids], "doc_id long, text string")).select("row.doc_id", "n_removed").collect()
+    assert sorted((r.doc_id or 0, r.n_removed > 0) for r in got) == [(-(1 << 62), False), (0, False), (7, True), (7, True), ((1 << 63) - 2, True)]
+
+
+def test_a_special_token_in_a_text_is_one_token(spark):
+    made = pieces(spark.createDataFrame([(1, "a<|endoftext|>b"), (2, "ab")], "doc_id long, text string"))
+    assert {r.doc_id: r.length for r in made.collect()} == {1: 4, 2: 2}
+
+
 def test_sequences_are_gapless_and_hold_every_token(odd, empty):
     rows = pack(odd, capacity=64).orderBy("sequence_id", "offset").collect()
     end: dict[int, int] = {}
@@ -92,6 +103,26 @@ def test_top_products_equal_brute_force(spark):
     assert top_products(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_large_scores_stay_whole(spark):
+    rows = [(0, [3e7, 1.0]), (1, [3e7, 1.0]), (2, [3e7, 2.0])]
+    got = top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), k=2, n_pivots=2).collect()
+    x = 64 * 30_000_000
+    assert [tuple(r) for r in sorted(got)] == [(0, 1, 2, x * x + 64 * 128), (0, 2, 1, x * x + 64 * 64)]
+
+
+def test_chat_records_with_more_fields_parts_and_long_texts(spark):
+    # Records made up for the test.
+    rows = [(1, '{"id": 7, "prompt": "a", "response": "b"}'), (2, '{"messages": []}'), (3, '{"messages": "a"}'),
+            (4, '{"messages": [{"role": "user", "name": "x", "content": [{"type": "text", "text": "a"}, {"type": "image"}, "b"]}, {"role": "assistant", "content": "c"}]}')]
+    long = F.to_json(F.struct(F.repeat(F.lit("abcdef"), F.lit(4_000_000)).alias("prompt"), F.lit("b").alias("response")))
+    records = spark.createDataFrame(rows, "conv_id long, record string").union(spark.range(5, 6).select("id", long))
+    got = {r.conv_id: r for r in read_back(format_chats(records)).select("conv_id", F.expr("transform(turns, t -> struct(t.role, left(t.text, 9)))").alias("turns"),
+                                                                        F.length("formatted").alias("n")).collect()}
+    assert {i: r.turns and [tuple(t) for t in r.turns] for i, r in got.items()} == {
+        1: [("user", "a"), ("assistant", "b")], 2: [], 3: None, 4: [("user", "ab"), ("assistant", "c")], 5: [("user", "abcdefabc"), ("assistant", "b")]}
+    assert got[5].n > 24_000_000
+
+
 def test_chats_of_any_layout_are_read_back(spark):
     # Invented turns that hold the marks of the format, escaped and not.
     nasty = r"<turn> </turn> <\/turn> <\\turn> \n"

@@ -55,6 +55,18 @@ def test_licence_templates_are_labelled_despite_changes(spark):
     assert row.labels == "mit" and row.base_labels == "" and 0.75 <= row.score < 1
 
 
+def test_licence_variants_are_told_apart(spark):
+    notices = {"This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+               "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+               "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+               "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd",
+               "This work is licensed under a Creative Commons Attribution 2.5 International License": "",
+               "Licensed under the Apache License, Version 2.0": "apache-2.0", "Licensed under the Apache License, Version 1.1": "",
+               "It is released under the MIT license": "mit", "It is not released under the MIT license": ""}
+    got = scan_licenses(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == list(notices.values())
+
+
 def test_edited_token_counts_equal_counting_anew(odd, empty):
     encode = encoding(read_vocabulary(default_vocabulary())).encode_ordinary
     draw = random.Random(3)
