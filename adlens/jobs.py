@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators import (
+    adjustment,
     boosting,
+    calibration,
     cleaning,
     comparison,
     display,
     evaluation,
     features,
     kpis,
+    loss_groups,
     models,
     performance,
+    precedents,
     prediction,
     profile,
     quality,
@@ -228,6 +232,28 @@ def compare_model_aucs(spark: SparkSession, folder: str) -> DataFrame:
     return comparison.compare_model_aucs(tables.model_runs(spark, folder), tables.model_evals(spark, folder))
 
 
+def calibrate_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and score level: the share of held-out campaigns that really were positive."""
+    return calibration.calibrate_scores(tables.model_evals(spark, folder))
+
+
+# --- decisions on money ---------------------------------------------------------------
+
+def find_loss_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten groups of campaigns that lose the most, over up to three dimensions, none counted twice."""
+    return loss_groups.find_loss_groups(_campaigns(spark, folder))
+
+
+def adjusted_roi_by_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """ROI of every channel, audience, city and company with all other factors held equal."""
+    return adjustment.adjusted_roi(_campaigns(spark, folder))
+
+
+def plan_precedents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every plan and channel: what the most similar past campaigns earned."""
+    return precedents.plan_precedents(tables.plans(spark, folder), _campaigns(spark, folder))
+
+
 # --- cleaning the raw export --------------------------------------------------------
 
 def _export(spark: SparkSession, folder: str) -> DataFrame:
