@@ -7,12 +7,17 @@ shares are different fractions that rise, and n rows have fewer than 3 * n ** (2
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _LEVELS = pa.schema([("run_id", pa.int64()), ("score_from", pa.float64()), ("score_to", pa.float64()), ("rows", pa.int64()), ("positives", pa.int64())])
 _LEVELS_DDL = "run_id long, score_from double, score_to double, rows long, positives long"
 

@@ -25,7 +25,8 @@ def find_loss_groups(df: DataFrame, k: int = 10, dimensions: tuple[str, ...] = D
     spark = df.sparkSession
     cells = df.select(*dimensions, profit().alias("profit")).where("profit IS NOT NULL").groupBy(*dimensions).agg(
         F.count("*").alias("rows"), F.sum("profit").alias("profit"), F.count_if(F.col("profit") > 0).alias("won"))
-    left = cells = storage.write_stage(cells, storage.new_run_folder(spark, "loss_groups"))
+    cells = storage.write_stage(cells, storage.new_run_folder(spark, "loss_groups"))
+    left = cells.repartition(spark.sparkContext.defaultParallelism)
     sets = [list(c) for n in range(1, most + 1) for c in combinations(dimensions, n)]
     unset = {c: F.grouping(c).alias(f"_{c}") for c in dimensions}
     found = []

@@ -36,7 +36,7 @@ def plan_precedents(plans: DataFrame, campaigns: DataFrame, k: int = 20, channel
         F.collect_list("campaign").alias("campaigns"), F.count("campaign").alias("n"), F.max("asked").alias("asked"))
     placed = running_counts(costs, key, "cost", ["n"])
 
-    size = 4 * k
+    size = 2 * k
     block = (F.col("n_below") / size).cast("long")
     near = F.sequence((F.greatest(F.lit(0), F.col("n_below") - 2 * k) / size).cast("long"), ((F.col("n_below") + k) / size).cast("long"))
     offers = placed.where("n > 0").select(*key, block.alias("block"), F.col("cost").alias("paid"), F.inline("campaigns"))

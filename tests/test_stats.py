@@ -2,6 +2,9 @@
 
 import math
 
+from itertools import product
+
+import numpy as np
 import pytest
 
 from adlens import jobs
@@ -75,6 +78,26 @@ def test_correlation_matches_sql(spark, scale):
     assert_matches(jobs.correlation_matrix(spark, folder), stats.CORRELATION_MATRIX_SQL, folder, ["col_a", "col_b"], rel=1e-7)
 
 
+def test_correlations_of_gaps_and_constants_equal_numpy(spark):
+    draw = np.random.default_rng(2)
+    v = draw.normal(1e6, 1, (500, 4))
+    v[:, 1] += v[:, 0]
+    v[:, 3] = 0.1
+    v[draw.random((500, 4)) < 0.2] = np.nan
+    # Column d only varies where a is missing.
+    v[np.isnan(v[:, 0]), 3] = np.arange(np.isnan(v[:, 0]).sum())
+    rows = [[None if np.isnan(x) else float(x) for x in r] for r in v]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(7)
+    for r in stats.pairwise_correlations(df, list(product("abcd", repeat=2))).collect():
+        x, y = v[:, "abcd".index(r.col_a)], v[:, "abcd".index(r.col_b)]
+        both = ~np.isnan(x) & ~np.isnan(y)
+        assert r.n == both.sum()
+        if {r.col_a, r.col_b} == {"a", "d"}:
+            assert r.r is None
+        else:
+            assert r.r == pytest.approx(np.corrcoef(x[both], y[both])[0, 1], abs=1e-7)
+
+
 def test_chi_square_agrees_with_mllib(spark):
     from pyspark.ml.feature import StringIndexer, VectorAssembler
     from pyspark.ml.stat import ChiSquareTest
