@@ -6,20 +6,21 @@ the bits in which their prefixes differ and leaves a pair as soon as the sum exc
 
 The 64 bits are cut into ``max_bits + 1`` blocks.  Two linked fingerprints agree in at least one whole
 block, so the trie is built once per block with that block in front, and only pairs below the same
-block value are walked.  Each such subtree is one unit of work, dealt out by a shuffle.  A subtree of
-more than ``max_subtree`` fingerprints is resolved through shared neighbours instead (see
-``_dense_links``), which needs no pairs and splits over any number of tasks.
+block value are walked.  Each such subtree is one unit of work, dealt out by a shuffle.  Where a subtree
+holds more than ``max_subtree`` fingerprints, its free bits are cut in the same way, so its prefixes
+grow until every subtree fits one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.components import connected_components
@@ -32,6 +33,8 @@ CHUNK = 1 << 16
 FRONTIER = 1 << 19
 #: Children per node of the trees that record which fingerprints belong together.
 FANOUT = 32
+#: Free bits below which a subtree is not divided further; it holds at most two to this power fingerprints.
+FEW_BITS = 15
 
 
 def simhash(text: bytes, shingle_words: int = 3) -> int:
@@ -115,59 +118,70 @@ def trie_groups(keys: np.ndarray, shared_bits: int, max_bits: int) -> np.ndarray
     return root
 
 
-def _rotate(keys: np.ndarray, by: int) -> np.ndarray:
-    return keys if by % BITS == 0 else keys << np.uint64(by) | keys >> np.uint64(BITS - by)
+def longer_prefixes(shared: int, max_bits: int) -> list[int]:
+    """Bit masks that add one block of free bits each to a mask of ``shared`` bits.
+
+    Fingerprints that agree in the shared bits and differ in ``max_bits`` others agree under one of the masks.
+    """
+    free = [i for i in range(BITS) if not shared >> i & 1]
+    cuts = [len(free) * i // (max_bits + 1) for i in range(max_bits + 2)]
+    return [shared | sum(1 << i for i in free[a:b]) for a, b in pairwise(cuts)]
+
+
+def _shared_first(prints: np.ndarray, shared: int) -> np.ndarray:
+    """Fingerprints with the bits of a mask moved to the front, both parts in their order."""
+    out = np.zeros_like(prints)
+    for wanted in (1, 0):
+        for bit, run in groupby(reversed(range(BITS)), lambda i: shared >> i & 1):
+            if bit == wanted:
+                places = list(run)
+                out = out << np.uint64(len(places)) | prints >> np.uint64(places[-1]) & np.uint64((1 << len(places)) - 1)
+    return out
 
 
-def _walk(block_bits: int, max_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _walk(max_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = [(b.column("block").to_numpy(), b.column("print").to_numpy()) for b in batches]
+        got = [(b.column("shared").to_numpy(), b.column("print").to_numpy()) for b in batches]
         if not got:
             return
-        blocks, prints = (np.concatenate(x) for x in zip(*got, strict=True))
-        for block in np.unique(blocks):
-            turn = int(block) * block_bits
-            keys = np.unique(_rotate(prints[blocks == block].view(np.uint64), turn))
-            root = trie_groups(keys, block_bits, max_bits)
+        masks, prints = (np.concatenate(x) for x in zip(*got, strict=True))
+        for mask in np.unique(masks):
+            shared, own = int(mask) % (1 << BITS), prints[masks == mask]
+            keys, at = np.unique(_shared_first(own.view(np.uint64), shared), return_index=True)
+            root = trie_groups(keys, shared.bit_count(), max_bits)
             order = np.argsort(root, kind="stable")
             first = np.searchsorted(root[order], root[order])
             rank = np.arange(len(order)) - first
             child, parent = order, order[first + (rank - 1).clip(0) // FANOUT]
             linked = rank > 0
-            back = _rotate(keys, BITS - turn).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(back[child[linked]]), pa.array(back[parent[linked]])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(own[at[child[linked]]]), pa.array(own[at[parent[linked]]])], ["a", "b"])
     return run
 
 
-def _dense_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links among fingerprints through the values that lie halfway between them.
-
-    Each fingerprint is listed under every value within ``max_bits / 2`` (rounded up) changed bits.
-    For an even ``max_bits``, two fingerprints meet under a value exactly when they are linked, and a
-    value lists at most as many fingerprints as it has neighbours, so no list is long.
-    """
-    if max_bits != 2:
-        raise ValueError("subtrees above max_subtree can be split for max_bits=2 only; raise max_subtree")
-    flips = F.array(F.lit(0).cast("long"), *(F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(BITS)))
-    listed = prints.select("print", F.explode(F.transform(flips, lambda f: F.col("print").bitwiseXOR(f))).alias("value"))
-    first = F.min("print").over(Window.partitionBy("value"))
-    return listed.select(F.col("print").alias("a"), first.alias("b")).where("a <> b").distinct()
+def _mask(bits: int) -> Column:
+    return F.lit(bits - (1 << BITS) if bits >> BITS - 1 else bits).cast("long")
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = 2, max_subtree: int = 50_000) -> DataFrame:
-    """Links ``a, b`` that connect exactly the distinct fingerprints (``print``) joined by steps of ``max_bits``."""
-    block_bits = BITS // (max_bits + 1)
-    turned = prints.select("print", F.posexplode(F.array(*(
-        F.shiftrightunsigned("print", BITS - (i + 1) * block_bits).bitwiseAND((1 << block_bits) - 1)
-        for i in range(max_bits + 1)))).alias("block", "prefix"))
-    sizes = turned.groupBy("block", "prefix").count().where(F.col("count") > 1)
-    large = sizes.where(F.col("count") > max_subtree)
-    walked = (turned.join(sizes.where(F.col("count") <= max_subtree).select("block", "prefix"), ["block", "prefix"])
-              .repartition("block", "prefix").select("block", "print")
-              .mapInArrow(_walk(block_bits, max_bits), "a long, b long"))
-    if large.isEmpty():
-        return walked
-    return walked.union(_dense_links(turned.join(large, ["block", "prefix"]).select("print").distinct(), max_bits))
+    """Links ``a, b`` that connect exactly the distinct fingerprints (``print``) joined by steps of ``max_bits``.
+
+    A subtree is named by the mask of its ``shared`` bits and their value, its ``prefix``.
+    """
+    masks, crowded, links = [0], prints.select("print", F.lit(0).cast("long").alias("shared")), []
+    while True:
+        longer = {m: longer_prefixes(m, max_bits) for m in masks}
+        choices = F.create_map(*(c for m, more in longer.items() for c in (_mask(m), F.array(*map(_mask, more)))))
+        masks = sorted({m for more in longer.values() for m in more})
+        below = (crowded.select("print", F.explode(choices[F.col("shared")]).alias("shared"))
+                 .withColumn("prefix", F.col("print").bitwiseAND(F.col("shared"))))
+        large = checkpointed(below.groupBy("shared", "prefix").count().where(
+            (F.col("count") > max_subtree) & (F.bit_count("shared") < BITS - max(FEW_BITS, max_bits))))
+        last = large.isEmpty()
+        small = below if last else below.join(large, ["shared", "prefix"], "left_anti")
+        links.append(small.repartition("shared", "prefix").select("shared", "print").mapInArrow(_walk(max_bits), "a long, b long"))
+        if last:
+            return reduce(DataFrame.union, links)
+        crowded = checkpointed(below.join(large, ["shared", "prefix"], "left_semi").select("print", "shared"))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2, max_subtree: int = 50_000) -> DataFrame:

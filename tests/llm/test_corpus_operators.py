@@ -6,13 +6,14 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from adlens.llm import repeated_text
 from adlens.llm.chats import format_chats, read_back
 from adlens.llm.components import connected_components
 from adlens.llm.mixing import fit_domains, fit_rates, memberships, mix_to_weights
-from adlens.llm.near_duplicates import fingerprint_links, near_duplicates
+from adlens.llm.near_duplicates import fingerprint_links, near_duplicates, simhash
 from adlens.llm.packing import pack, pieces
 from adlens.llm.search import top_products
 
@@ -30,16 +31,27 @@ def groups(nodes, linked) -> set[frozenset]:
     return {frozenset(g) for g in of.values() if len(g) > 1}
 
 
-@pytest.mark.parametrize("max_subtree", [50_000, 2])
-def test_fingerprint_groups_equal_brute_force(spark, max_subtree):
+@pytest.mark.parametrize(("max_bits", "max_subtree"), [(2, 50_000), (2, 2), (3, 4), (0, 2)])
+def test_fingerprint_groups_equal_brute_force(spark, max_bits, max_subtree):
     draw = random.Random(1)
     prints = list({draw_base ^ sum({1 << draw.randrange(63) for _ in range(draw.randrange(4))})
                    for draw_base in (draw.getrandbits(63) for _ in range(12)) for _ in range(9)})
-    links = fingerprint_links(spark.createDataFrame([(p,) for p in prints], "print long"), 2, max_subtree)
+    links = fingerprint_links(spark.createDataFrame([(p,) for p in prints], "print long"), max_bits, max_subtree)
     got: dict[int, set[int]] = {}
     for r in connected_components(links).collect():
         got.setdefault(r.label, set()).add(r.node)
-    assert {frozenset(g) for g in got.values()} == groups(prints, lambda a, b: (a ^ b).bit_count() <= 2)
+    assert {frozenset(g) for g in got.values()} == groups(prints, lambda a, b: (a ^ b).bit_count() <= max_bits)
+
+
+def test_fingerprints_equal_a_count_of_shingle_bits():
+    draw = random.Random(7)
+    for n in (1, 2, 3, 4, 50):
+        words = draw.choices(["One", "two", "drei", "é"], k=n)
+        lower = [w.replace("O", "o") for w in words]
+        hashes = [xxhash.xxh64_intdigest(" ".join(lower[i:i + 3]).encode(), seed=42) for i in range(max(1, n - 2))]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash("\t ".join(words).encode()) == want
+    assert simhash(b" \n") == 0
 
 
 def test_copies_share_a_component(odd, empty):
