@@ -12,7 +12,9 @@ them, so one record stands for a run of windows, and equal windows always have e
    an earlier one is repeated as a whole.  One whose first digit is unique is not repeated at all.
 2. The windows of the remaining runs are ordered one by one by their whole content.
 
-Digits are compared by hashes of 80 bits or more.  Records travel in packed columns, dealt by hash.
+Digits are compared by hashes of 96 bits or more, and texts below one first digit by 64 bits of their own.
+What a task already holds an earlier copy of is settled there, so a passage that every document repeats
+sends on one record per task, not one per copy.  Records travel in packed columns, dealt by hash.
 """
 
 from __future__ import annotations
@@ -36,9 +38,11 @@ CHUNK = 1 << 19
 CROWD = 8
 
 _PLACE_BITS = 22
+#: The part of a first digit's hash that is sent on; two bytes less per run, and a chance match only costs a comparison.
+_GRAM_MASK = np.uint64((1 << 48) - 1)
 _FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-_RUN = {"gram": "<u8", "content": "<u4", "key": "<i8", "start": "<i8", "n": "u1", "kind": "u1"}
-_WINDOW = {"high": "<u8", "low": "<u2", "key": "<i8", "start": "<i8"}
+_RUN = {"gram": "<u8", "content": "<u8", "key": "<i8", "start": "<i8", "n": "u1", "kind": "u1"}
+_WINDOW = {"high": "<u8", "low": "<u4", "key": "<i8", "start": "<i8", "kind": "u1"}
 _SPAN = {"key": "<i8", "start": "<i8", "n": "u1", "kind": "u1"}
 #: Kinds of runs: still to be compared, repeated as a whole, to be compared window by window, and standing for such runs.
 COMPARE, REPEATED, OPEN, CROWDED = range(4)
@@ -96,7 +100,7 @@ def runs_of(text: np.ndarray, ends: np.ndarray, hasher: Hasher, threshold: int)
     first = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (window[1:] != window[:-1] + 1)])
     start, n = window[first], np.diff(np.r_[first, len(window)])
     content = hasher.between(sums, start, start + n - 1 + threshold) + ((at[first] - start) * 256 + n).astype(np.uint64) * np.uint64(_FACTORS[1])
-    return {"gram": gram[at[first]], "content": (content >> np.uint64(32)).astype(np.uint32), "start": start, "n": n.astype(np.uint8)}
+    return {"gram": gram[at[first]] & _GRAM_MASK, "content": content, "start": start, "n": n.astype(np.uint8)}
 
 
 def packed(target: np.ndarray, columns: Columns, kinds: dict[str, str]) -> pa.RecordBatch:
@@ -217,6 +221,7 @@ def _windows(threshold: int, parts: int) -> Callable[[pa.Table, pa.Table], pa.Ta
         spans = _take(spans, np.lexsort((spans["start"], spans["key"])))
         hashers = [Hasher(f, CHUNK + 2 * threshold) for f in _FACTORS] if len(spans["n"]) else []
         found = {name: [np.empty(0, kind)] for name, kind in _WINDOW.items()}
+        texts = texts.select(["key", "text"]).sort_by("key")
         for key, text in zip(texts["key"].to_pylist(), texts["text"], strict=True):
             a, b = _between(spans["key"], key)
             if a == b:
@@ -227,20 +232,28 @@ def _windows(threshold: int, parts: int) -> Callable[[pa.Table, pa.Table], pa.Ta
             for at in range(int(start[0]), int(start[-1]) + 1, CHUNK):
                 own = start[np.searchsorted(start, at):np.searchsorted(start, at + CHUNK)]
                 high, low = (h.between(h.sums(text[at:at + CHUNK + threshold]), own - at, own - at + threshold) for h in hashers)
-                for name, c in zip(_WINDOW, (high, (low >> np.uint64(48)).astype(np.uint16), np.full(len(own), key), own), strict=True):
+                values = high, (low >> np.uint64(32)).astype(np.uint32), np.full(len(own), key), own, np.full(len(own), COMPARE, np.uint8)
+                for name, c in zip(_WINDOW, values, strict=True):
                     found[name].append(c)
         windows = {name: np.concatenate(c) for name, c in found.items()}
-        return pa.Table.from_batches([packed((windows["high"] % np.uint64(parts)).astype(np.int64), windows, _WINDOW)])
+        # Windows stand in the order of the corpus, so all but the first of equal ones are repeats.
+        order = np.argsort(windows["high"], kind="stable")
+        again = order[~_new(windows["high"][order], windows["low"][order])]
+        windows["kind"][again] = REPEATED
+        target = np.where(windows["kind"] == REPEATED, windows["key"].astype(np.uint64), windows["high"]) % np.uint64(parts)
+        windows["high"][again], windows["low"][again] = 0, 0
+        return pa.Table.from_batches([packed(target.astype(np.int64), windows, _WINDOW)])
     return run
 
 
 def _last_pass(blocks: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
-        w = unpacked(table, _WINDOW)
+        windows = unpacked(table, _WINDOW)
+        settled = windows["kind"] == REPEATED
+        w = _take(windows, ~settled)
         w = _take(w, np.lexsort((w["start"], w["key"], w["low"], w["high"])))
-        first = _new(w["high"], w["low"])
-        head = np.flatnonzero(first)[np.cumsum(first) - 1] if len(first) else np.empty(0, np.int64)
-        w = _take(w, (w["key"] != w["key"][head]) | (w["start"] != w["start"][head]))
+        again = ~_new(w["high"], w["low"])
+        w = {name: np.r_[windows[name][settled], w[name][again]] for name in ("key", "start")}
         w = _take(w, np.lexsort((w["start"], w["key"])))
         ones = np.ones(len(w["key"]), np.uint8)
         return pa.Table.from_batches([packed(w["key"] % blocks, {"key": w["key"], "start": w["start"], "n": ones, "kind": ones}, _SPAN)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -78,6 +79,17 @@ def test_removed_bytes_equal_brute_force(spark, odd, empty, monkeypatch):
     assert repeated_text.remove_repeated_text(odd).count() == len(ODD) and repeated_text.remove_repeated_text(empty).count() == 0
 
 
+def test_a_passage_in_every_document_is_sent_on_once_per_task():
+    text = bytes(range(150))
+    starts, n = np.arange(40), np.full(40, 51, np.uint8)
+    spans = {"key": starts, "start": np.zeros(40, np.int64), "n": n, "kind": np.full(40, repeated_text.OPEN, np.uint8)}
+    table = pa.Table.from_batches([repeated_text.packed(np.zeros(40, np.int64), spans, repeated_text._SPAN)])
+    texts = pa.table({"key": starts[::-1], "text": [text] * 40})
+    sent = repeated_text.unpacked(repeated_text._windows(100, 3)(texts, table), repeated_text._WINDOW)
+    compared = sent["kind"] == repeated_text.COMPARE
+    assert len(compared) == 40 * 51 and compared.sum() == 51 and set(sent["key"][compared]) == {0}
+
+
 def test_repeats_of_very_large_ids_are_numbered(spark):
     text, ids = "".join(map(str, range(100))), [-(1 << 62), 7, 7, (1 << 63) - 2, None]
     got = repeated_text.remove_repeated_text(spark.createDataFrame([(i, text) for i in ids], "doc_id long, text string")).select("row.doc_id", "n_removed").collect()
