@@ -5,6 +5,9 @@ the smallest Euclidean distance, for which the triangle inequality holds: a vect
 pivot is at least ``abs(d - e)`` away from a query at distance e from it.  Each vector is keyed by its
 nearest pivot and its distance to it.  A query first looks around its own distance, then in ever wider
 rings, and leaves out every ring and every pivot whose bound is below the k-th score found so far.
+
+Queries are grouped by their own nearest pivot.  What a group can still use around another pivot is one
+range of distances, and only vectors within it are sent there.
 """
 
 from __future__ import annotations
@@ -112,6 +115,7 @@ def _keyed(pivots: np.ndarray, width: int, length2: float) -> Callable[[Iterator
 
 
 def _routed(pivots: np.ndarray, width: int, length2: float, reach: dict[int, tuple[float, float]], own_only: bool):
+    """Each query once for its nearest pivot or for every pivot that can matter, with its distance ``at`` and the ``radius`` around itself that can."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.array(sorted(reach), np.int64)
         near, far = (np.array([reach[c][i] for c in cells.tolist()]) for i in (0, 1))
@@ -123,10 +127,13 @@ def _routed(pivots: np.ndarray, width: int, length2: float, reach: dict[int, tup
                 row, cell = np.arange(len(v)), away.argmin(axis=1) if len(v) else np.empty(0, np.int64)
             else:
                 row, cell = np.nonzero(_bound((v ** 2).sum(axis=1)[:, None], length2, near, far, away) >= floor[:, None])
+            both2 = (v ** 2).sum(axis=1) + length2
+            radius = np.sqrt(np.maximum(0, both2 * (1 + 2 * SLACK) + 2e-6 - 2 * floor)) * (1 + SLACK)
             taken = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("query_id").take(taken), batch.column("v").take(taken), pa.array(floor[row]), pa.array(cells[cell].astype(np.int32)), pa.array(away[row, cell])],
-                ["query_id", "v", "floor", "pivot", "at"])
+                [*(batch.column(c).take(taken) for c in ("query_id", "v", "floor", "part")), pa.array(cells[cell].astype(np.int32)),
+                 pa.array(away[row, cell]), pa.array(radius[row])],
+                ["query_id", "v", "floor", "part", "pivot", "at", "radius"])
     return run
 
 
@@ -165,21 +172,28 @@ def top_products(vectors: DataFrame, queries: str = "vec_id % 20 = 0", k: int =
     cells = keyed.groupBy("pivot").agg(F.count("*").alias("n"), F.min("distance"), F.max("distance")).collect()
     reach = {c[0]: (c[2], c[3]) for c in cells}
     blocks = F.create_map(*(F.lit(x) for c in cells for x in (c[0], math.ceil(c[1] / block_vectors))))
-    parts = math.ceil(asked.count() / block_queries) or 1
-    dealt = (keyed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("pivot")]))
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
-
-    def search(routed: DataFrame, within: DataFrame, every_block: bool) -> DataFrame:
-        block = F.explode(F.sequence(F.lit(0).cast("long"), blocks[F.col("pivot")].cast("long") - 1)) if every_block else F.lit(0).cast("long")
-        routed = routed.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")).withColumn("block", block)
-        return (routed.groupBy("pivot", "block", "part").cogroup(within.groupBy("pivot", "block", "part"))
+    dealt = keyed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("pivot")]))
+
+    def search(routed: DataFrame) -> DataFrame:
+        place = ["pivot", "block", "part"]
+        needed = routed.groupBy("pivot", "block", F.col("part").alias("asking")).agg(
+            F.min(F.col("at") - F.col("radius")).alias("near"), F.max(F.col("at") + F.col("radius")).alias("far"))
+        sent = dealt.join(needed, ["pivot", "block"]).where(F.col("distance").between(F.col("near"), F.col("far")))
+        sent = sent.select("pivot", "block", F.col("asking").alias("part"), "vec_id", "v", "distance")
+        return (routed.groupBy(*place).cogroup(sent.groupBy(*place))
                 .applyInArrow(_searched(width, length2, k), "query_id long, vec_id long, score long"))
 
-    route = "query_id long, v binary, floor double, pivot int, at double"
-    first = search(asked.mapInArrow(_routed(pivots, width, length2, reach, True), route), dealt.where("block = 0"), False)
+    route = "query_id long, v binary, floor double, part long, pivot int, at double, radius double"
+    home = checkpointed(asked.withColumn("part", F.lit(0).cast("long")).mapInArrow(_routed(pivots, width, length2, reach, True), route))
+    at_home = {r["pivot"]: r["count"] for r in home.groupBy("pivot").count().collect()}
+    groups = {c: math.ceil(at_home.get(c, 1) / block_queries) for c in reach}
+    group = F.pmod(F.xxhash64("query_id"), F.create_map(*(F.lit(x) for c in groups.items() for x in c))[F.col("pivot")])
+    home = home.withColumn("part", F.col("pivot") * max(groups.values()) + group)
+    first = search(home.withColumn("block", F.lit(0).cast("long")))
     floors = (first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
               .where(F.col("n") >= k).select("query_id", F.col("kth").cast("double").alias("known")))
-    bounded = asked.drop("floor").join(floors, "query_id", "left").select("query_id", "v", F.coalesce("known", F.lit(float("-inf"))).alias("floor"))
-    found = search(bounded.mapInArrow(_routed(pivots, width, length2, reach, False), route), dealt, True)
+    bounded = home.join(floors, "query_id", "left").select("query_id", "v", F.coalesce("known", "floor").alias("floor"), "part")
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), blocks[F.col("pivot")].cast("long") - 1))
+    found = search(checkpointed(bounded.mapInArrow(_routed(pivots, width, length2, reach, False), route)).withColumn("block", every_block))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
