@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -186,9 +187,10 @@ def top_products(vectors: DataFrame, queries: str = "vec_id % 20 = 0", k: int =
     route = "query_id long, v binary, floor double, part long, pivot int, at double, radius double"
     home = checkpointed(asked.withColumn("part", F.lit(0).cast("long")).mapInArrow(_routed(pivots, width, length2, reach, True), route))
     at_home = {r["pivot"]: r["count"] for r in home.groupBy("pivot").count().collect()}
-    groups = {c: math.ceil(at_home.get(c, 1) / block_queries) for c in reach}
-    group = F.pmod(F.xxhash64("query_id"), F.create_map(*(F.lit(x) for c in groups.items() for x in c))[F.col("pivot")])
-    home = home.withColumn("part", F.col("pivot") * max(groups.values()) + group)
+    # Queries stand in the order of their pivots and are cut into groups of block_queries.
+    before = dict(zip(reach, accumulate((at_home.get(c, 1) for c in reach), initial=0), strict=False))
+    start, count = (F.create_map(*(F.lit(x).cast("long") for c in reach for x in (c, of(c))))[F.col("pivot")] for of in (before.get, lambda c: at_home.get(c, 1)))
+    home = home.withColumn("part", F.floor((start + F.pmod(F.xxhash64("query_id"), count)) / block_queries))
     first = search(home.withColumn("block", F.lit(0).cast("long")))
     floors = (first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
               .where(F.col("n") >= k).select("query_id", F.col("kth").cast("double").alias("known")))
