@@ -7,15 +7,15 @@ expressions, so a plan costs one projection and no shuffle.
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.measures import with_rate_metrics
-from adlens.operators.boosting import BoostedTrees, fit_newton_boosting
+from adlens.operators.boosted_trees import BoostedTrees, NewtonBoosting
 from adlens.operators.features import CLEAN_FEATURES, LABELS, category_codes, encode_with, feature_table
-from adlens.operators.models import SEED, FittedRun, fit_and_score
+from adlens.operators.models import FittedRun, fit_and_score
 from adlens.plans import storage
 
 FAMILY = "newton_boosting"
@@ -26,11 +26,11 @@ PLAN_CATEGORIES = ("channel", "goal", "segment")
 PLAN_INPUTS = ("duration_days", "acquisition_cost", "clicks", "impressions", "engagement")
 
 
-def fit_plan_models(campaigns: DataFrame, folder: str, seed: int = SEED) -> FittedRun:
+def fit_plan_models(campaigns: DataFrame, folder: str) -> FittedRun:
     """Fit a classifier for every target on the train rows of past campaigns and save them all under ``folder``."""
     storage.write_table(category_codes(campaigns, PLAN_CATEGORIES), f"{folder}/codes")
     rows = storage.write_stage(feature_table(campaigns), f"{folder}/features")
-    fits = {(FAMILY, target): partial(fit_newton_boosting, target=target, features=PLAN_FEATURES, seed=seed) for target in LABELS}
+    fits = {(FAMILY, target): NewtonBoosting(target, PLAN_FEATURES) for target in LABELS}
     return fit_and_score(rows, fits, f"{folder}/models")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.measures import month_start
-from adlens.operators.boosting import fit_newton_boosting
+from adlens.operators.boosted_trees import NewtonBoosting
 from adlens.operators.features import LABELS, feature_table
 from adlens.operators.models import SEED, FittedRun, fit, fit_and_score
 from adlens.plans import storage
@@ -30,7 +30,7 @@ FOLDS = 3
 
 def _fitter(family: str, params: dict, target: str, seed: int):
     if family == "newton_boosting":
-        return partial(fit_newton_boosting, target=target, seed=seed, **params)
+        return NewtonBoosting(target, **params)
     return partial(fit, target=target, kind=family, seed=seed, params={"maxIter": 20, **params})
 
 
@@ -60,7 +60,7 @@ def tune_models(campaigns: DataFrame, folder: str, candidates=CANDIDATES, seed:
     return campaigns.sparkSession.createDataFrame(report, "target string, model string, params string, cv_auc double, chosen boolean, test_auc double")
 
 
-def backtest_models(campaigns: DataFrame, seed: int = SEED, at_once: int = 4) -> DataFrame:
+def backtest_models(campaigns: DataFrame, at_once: int = 4) -> DataFrame:
     """How well models trained on what was known before a month predict that month's campaigns.
 
     For every calendar month, train rows began and were loaded before its first day; medians for the labels and
@@ -86,7 +86,7 @@ def backtest_models(campaigns: DataFrame, seed: int = SEED, at_once: int = 4) ->
         if len(sizes) < 2:
             return []
         trained = [t for t in LABELS if 0 < sizes["train"][t] < sizes["train"]["n"]]
-        aucs = fit_and_score(rows, {("newton_boosting", t): partial(fit_newton_boosting, target=t, seed=seed) for t in trained}).aucs if trained else {}
+        aucs = fit_and_score(rows, {("newton_boosting", t): NewtonBoosting(t) for t in trained}).aucs if trained else {}
         return [(month, t, sizes["train"]["n"], sizes["test"]["n"], sizes["test"][t], aucs.get(("newton_boosting", t))) for t in LABELS]
 
     found = side_by_side(spark, [partial(test, month) for month in months], at_once)
