@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime
 import json
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.measures import month_start
-from adlens.operators.boosted_trees import NewtonBoosting
+from adlens.operators.boosted_trees import BoostedTrees, NewtonBoosting, fit_boosted
 from adlens.operators.features import LABELS, feature_table
 from adlens.operators.models import SEED, FittedRun, fit, fit_and_score
 from adlens.plans import storage
@@ -34,6 +35,11 @@ def _fitter(family: str, params: dict, target: str, seed: int):
     return partial(fit, target=target, kind=family, seed=seed, params={"maxIter": 20, **params})
 
 
+def _keep(_train: DataFrame, model: BoostedTrees) -> BoostedTrees:
+    """A fit that was done before."""
+    return model
+
+
 def tune_models(campaigns: DataFrame, folder: str, candidates=CANDIDATES, seed: int = SEED) -> DataFrame:
     """Choose a model for every target by cross-validation on the train rows; report and save the winners.
 
@@ -46,7 +52,15 @@ def tune_models(campaigns: DataFrame, folder: str, candidates=CANDIDATES, seed:
     fits = {(f"{i}", target): _fitter(family, params, target, seed) for i, (family, params) in enumerate(candidates) for target in LABELS}
     fold = F.pmod(F.xxhash64("campaign_id", F.lit(seed)), F.lit(FOLDS))
     train = rows.where(F.col("split") == "train")
-    folds = [fit_and_score(train.withColumn("split", F.when(fold == k, "test").otherwise("train")), fits).aucs for k in range(FOLDS)]
+    # The boosted trees of all folds grow in the same passes over the rows.
+    plans = {(k, key): replace(plan, skip=k) for k in range(FOLDS) for key, plan in fits.items() if isinstance(plan, NewtonBoosting)}
+    boosted = dict(zip(plans, fit_boosted(train, list(plans.values()), group=fold), strict=True)) if plans else {}
+
+    def judge(k: int) -> dict[tuple[str, str], float | None]:
+        own = {key: partial(_keep, model=boosted[k, key]) if (k, key) in boosted else fit_one for key, fit_one in fits.items()}
+        return fit_and_score(train.withColumn("split", F.when(fold == k, "test").otherwise("train")), own).aucs
+
+    folds = [judge(k) for k in range(FOLDS)]
 
     def mean(key: tuple[str, str]) -> float | None:
         found = [aucs[key] for aucs in folds if aucs.get(key) is not None]
