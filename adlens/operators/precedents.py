@@ -36,15 +36,20 @@ def plan_precedents(plans: DataFrame, campaigns: DataFrame, k: int = 20, channel
         F.collect_list("campaign").alias("campaigns"), F.count("campaign").alias("n"), F.max("asked").alias("asked"))
     placed = running_counts(costs, key, "cost", ["n"])
 
-    size = 2 * k
-    block = (F.col("n_below") / size).cast("long")
-    near = F.sequence((F.greatest(F.lit(0), F.col("n_below") - 2 * k) / size).cast("long"), ((F.col("n_below") + k) / size).cast("long"))
-    offers = placed.where("n > 0").select(*key, block.alias("block"), F.col("cost").alias("paid"), F.inline("campaigns"))
-    met = placed.where("asked").select(*key, "cost", F.explode(near).alias("block")).join(offers, [*key, "block"]).withColumn("gap", F.abs(F.col("paid") - F.col("cost")))
-    nearest = F.row_number().over(Window.partitionBy(*key, "cost").orderBy("gap", "row_id"))
-    found = met.withColumn("nth", nearest).where(F.col("nth") <= k).groupBy(*key, "cost").agg(
-        F.count("*").alias("matches"), F.max("gap").cast("double").alias("max_cost_gap"),
-        (F.sum("roi").cast("double") / F.count("*")).alias("mean_roi"), (100.0 * F.count_if("won") / F.count("*")).alias("profitable_pct"))
+    # Each block is stored with its neighbours, so that a plan meets one record and picks its campaigns there: no row is made
+    # for a pair of plan and campaign, and none has to be sorted.
+    block = (F.col("n_below") / (2 * k)).cast("long")
+    offer = F.transform("campaigns", lambda c: F.struct(F.col("cost").alias("paid"), c["row_id"].alias("row_id"), c["roi"].alias("roi"), c["won"].alias("won")))
+    offers = (placed.where("n > 0").select(*key, F.explode(F.sequence(block - 1, block + 1)).alias("block"), offer.alias("offers"))
+              .groupBy(*key, "block").agg(F.flatten(F.collect_list("offers")).alias("offers")))
+    gaps = F.transform("offers", lambda o: F.struct(F.abs(o["paid"] - F.col("cost")).alias("gap"), o["row_id"], o["roi"].alias("roi"), o["won"].alias("won")))
+    nearest = placed.where("asked").select(*key, "cost", block.alias("block")).join(offers, [*key, "block"]).select(
+        *key, "cost", F.slice(F.sort_array(gaps), 1, k).alias("nearest"))
+    total = F.aggregate("nearest", F.lit(0).cast("decimal(38, 6)"), lambda sum_, c: (sum_ + c["roi"]).cast("decimal(38, 6)"))
+    found = nearest.select(
+        *key, "cost", F.size("nearest").alias("matches"), F.element_at("nearest", -1)["gap"].cast("double").alias("max_cost_gap"),
+        (total.cast("double") / F.size("nearest")).alias("mean_roi"),
+        (100.0 * F.size(F.filter("nearest", lambda c: c["won"])) / F.size("nearest")).alias("profitable_pct"))
     return wanted.join(found, [*key, "cost"], "left").select(
         "plan_id", "channel", F.coalesce("matches", F.lit(0)).cast("long").alias("matches"), "max_cost_gap", "mean_roi", "profitable_pct")
 

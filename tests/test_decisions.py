@@ -135,3 +135,10 @@ def test_calibrated_levels_equal_the_isotonic_fit(spark):
     for r in told:
         usable = r.score is not None and r.score == r.score
         assert [r.probability] == ([float(p) for (low, high), p in got[1].items() if low <= r.score <= high] if usable else [None])
+
+
+def test_precedents_sort_no_pairs_of_plan_and_campaign(spark, capsys):
+    jobs.plan_precedents(spark, table_folder("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan or "HashJoin" in plan
+    assert not [line for line in plan.splitlines() if "Window" in line and "gap" in line]
