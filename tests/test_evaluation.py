@@ -1,6 +1,7 @@
 """Evaluation and quality queries against their reference SQL, plus small exact cases."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from adlens import jobs
 from adlens.operators import evaluation, quality
@@ -87,3 +88,13 @@ def test_exact_quantiles_equal_interpolation(spark):
             for i, c in enumerate(("tied", "spread")):
                 assert got[c] == pytest.approx(np.quantile([r[i] for r in rows], [0.25, 0.5, 0.75]).tolist())
             assert got["none"] == [None] * 3
+
+
+def test_exact_quantiles_tell_neighbouring_numbers_apart(spark):
+    import numpy as np
+
+    from adlens.operators.ranking import exact_quantiles
+    close = (1.0 + np.arange(5) * 2.0**-52).tolist()
+    rows = [(c, s) for c, s in zip(close, (-3.0, -2.0, 0.0, float("inf"), float("nan")))]
+    got = exact_quantiles(spark.createDataFrame(rows, "close double, signed double"), {"close": F.col("close"), "signed": F.col("signed")}, [0.25, 0.5])
+    assert got == {"close": [close[1], close[2]], "signed": [-2.0, 0.0]}

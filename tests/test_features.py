@@ -56,3 +56,10 @@ def test_encoding_does_not_shuffle_on_categories(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_medians_for_labels_need_no_category_codes(spark, monkeypatch):
+    seen, thresholds = [], features.label_thresholds
+    monkeypatch.setattr(features, "label_thresholds", lambda rows: (seen.append(rows), thresholds(rows))[1])
+    features.feature_table(jobs._campaigns(spark, tables("sf0.001")))
+    assert len(seen) == 1 and "Join" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
