@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime
 import json
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.measures import month_start
-from adlens.operators.boosted_trees import BoostedTrees, NewtonBoosting, fit_boosted
+from adlens.operators.boosted_trees import BoostedTrees, NewtonBoosting, fit_boosted, fit_samples
+from adlens.operators.evaluation import roc_auc
 from adlens.operators.features import LABELS, feature_table
 from adlens.operators.models import SEED, FittedRun, fit, fit_and_score
 from adlens.plans import storage
@@ -79,29 +80,36 @@ def backtest_models(campaigns: DataFrame, at_once: int = 4) -> DataFrame:
 
     For every calendar month, train rows began and were loaded before its first day; medians for the labels and
     category codes come from them alone.  Returns ``month, target, n_train, n_test, positives, auc``, for months with train
-    and test rows; the AUC is null where either hold one class only.
+    and test rows; the AUC is null where either hold one class only.  The models of all months grow in the same passes.
     """
     spark = campaigns.sparkSession
     months = [r[0] for r in campaigns.select(month_start().alias("month")).distinct().orderBy("month").collect()]
+    folder = storage.new_run_folder(spark, "backtest")
 
     def in_month(month: datetime.date) -> tuple[Column, Column]:
         first = F.lit(month)
         known = (F.col("campaign_date") < first) & (F.col("loaded_at") < first.cast("timestamp_ntz"))
         return known, month_start() == first
 
-    def test(month: datetime.date) -> list[tuple]:
+    def prepare(month: datetime.date) -> tuple[datetime.date, DataFrame, dict] | None:
         known, judged = in_month(month)
         past = campaigns.where(known)
         if past.isEmpty():
-            return []
+            return None
         rows = feature_table(campaigns.where(known | judged), split=F.when(known, "train").otherwise("test"), codes_from=past)
-        rows = storage.write_stage(rows, f"{storage.new_run_folder(spark, 'backtest')}/features")
+        rows = storage.write_stage(rows, f"{folder}/features/{month}")
         sizes = {r["split"]: r for r in rows.groupBy("split").agg(F.count("*").alias("n"), *(F.sum(t).alias(t) for t in LABELS)).collect()}
-        if len(sizes) < 2:
-            return []
-        trained = [t for t in LABELS if 0 < sizes["train"][t] < sizes["train"]["n"]]
-        aucs = fit_and_score(rows, {("newton_boosting", t): NewtonBoosting(t) for t in trained}).aucs if trained else {}
-        return [(month, t, sizes["train"]["n"], sizes["test"]["n"], sizes["test"][t], aucs.get(("newton_boosting", t))) for t in LABELS]
-
-    found = side_by_side(spark, [partial(test, month) for month in months], at_once)
-    return spark.createDataFrame([row for rows in found for row in rows], "month date, target string, n_train bigint, n_test bigint, positives bigint, auc double")
+        return (month, rows, sizes) if len(sizes) == 2 else None
+
+    ready = [found for found in side_by_side(spark, [partial(prepare, month) for month in months], at_once) if found]
+    plans = {month: [NewtonBoosting(t) for t in LABELS if 0 < sizes["train"][t] < sizes["train"]["n"]] for month, _, sizes in ready}
+    trained = [(month, rows) for month, rows, _ in ready if plans[month]]
+    models = fit_samples([(rows.where(F.col("split") == "train"), plans[month]) for month, rows in trained])
+    aucs = {}
+    if trained:
+        scored = reduce(DataFrame.union, (
+            model.score(rows.where(F.col("split") == "test")).select(F.lit(month).alias("month"), F.lit(plan.target).alias("target"), "score", F.col(plan.target).alias("label"))
+            for (month, rows), fitted in zip(trained, models, strict=True) for plan, model in zip(plans[month], fitted, strict=True)))
+        aucs = {(r["month"], r["target"]): r["auc"] for r in roc_auc(storage.write_stage(scored, f"{folder}/scores"), by=("month", "target")).collect()}
+    report = [(month, t, sizes["train"]["n"], sizes["test"]["n"], sizes["test"][t], aucs.get((month, t))) for month, _, sizes in ready for t in LABELS]
+    return spark.createDataFrame(report, "month date, target string, n_train bigint, n_test bigint, positives bigint, auc double")
