@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.measures import month_start
-from adlens.operators.boosted_trees import BoostedTrees, NewtonBoosting, fit_boosted, fit_samples
+from adlens.operators.boosted_trees import NewtonBoosting, fit_boosted, fit_samples
 from adlens.operators.evaluation import roc_auc
 from adlens.operators.features import LABELS, feature_table
-from adlens.operators.models import SEED, FittedRun, fit, fit_and_score
+from adlens.operators.models import SEED, FittedRun, fit_and_score, fitting
 from adlens.plans import storage
 from adlens.plans.parallel import side_by_side
 
@@ -33,12 +33,7 @@ FOLDS = 3
 def _fitter(family: str, params: dict, target: str, seed: int):
     if family == "newton_boosting":
         return NewtonBoosting(target, **params)
-    return partial(fit, target=target, kind=family, seed=seed, params={"maxIter": 20, **params})
-
-
-def _keep(_train: DataFrame, model: BoostedTrees) -> BoostedTrees:
-    """A fit that was done before."""
-    return model
+    return fitting(family, target, seed=seed, params={"maxIter": 20, **params})
 
 
 def tune_models(campaigns: DataFrame, folder: str, candidates=CANDIDATES, seed: int = SEED) -> DataFrame:
@@ -58,7 +53,7 @@ def tune_models(campaigns: DataFrame, folder: str, candidates=CANDIDATES, seed:
     boosted = dict(zip(plans, fit_boosted(train, list(plans.values()), group=fold), strict=True)) if plans else {}
 
     def judge(k: int) -> dict[tuple[str, str], float | None]:
-        own = {key: partial(_keep, model=boosted[k, key]) if (k, key) in boosted else fit_one for key, fit_one in fits.items()}
+        own = {key: boosted.get((k, key), plan) for key, plan in fits.items()}
         return fit_and_score(train.withColumn("split", F.when(fold == k, "test").otherwise("train")), own).aucs
 
     folds = [judge(k) for k in range(FOLDS)]
